@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,22 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: Sequence[str] | str, how: str = "left",
-               max_rows: int = BROADCAST_MAX_ROWS, small_is_derived: bool = False) -> DataFrame:
+               max_rows: int = BROADCAST_MAX_ROWS, small_is_derived: bool = False,
+               null_safe: bool = False) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only if it has at most ``max_rows`` rows.
 
     A derived ``small`` (an aggregate of a large table) is first written to the shared
     checkpoint folder so that counting it does not recompute it.  Beyond the bound the join
-    is a shuffle join; adaptive execution then splits skewed keys.
+    is a shuffle join; adaptive execution then splits skewed keys.  With ``null_safe`` a
+    NULL key matches a NULL key (a NULL group is a group of its own).
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if small_is_derived:
         small = materialize(small)
     if small.count() <= max_rows:
         small = F.broadcast(small)
-    return big.join(small, on=on, how=how)
+    if not null_safe:
+        return big.join(small, on=keys, how=how)
+    renamed = small.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c) for c in small.columns])
+    cond = reduce(lambda a, b: a & b, [big[c].eqNullSafe(renamed[f"_k_{c}"]) for c in keys])
+    return big.join(renamed, on=cond, how=how).drop(*[f"_k_{c}" for c in keys])

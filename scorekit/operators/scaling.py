@@ -49,7 +49,7 @@ def normalise(df: DataFrame, col: str, minimum: float | None = None, maximum: fl
     if maximum is not None:
         bounds = bounds.withColumn("_hi", F.lit(float(maximum)))
     if by:
-        joined = join_small(df, bounds, on=list(by), how="left", small_is_derived=True)
+        joined = join_small(df, bounds, on=list(by), how="left", small_is_derived=True, null_safe=True)
     else:
         joined = df.crossJoin(F.broadcast(bounds))  # exactly one row
     return joined.withColumn(out, _scaled(F.col(col), F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
