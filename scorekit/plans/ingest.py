@@ -10,10 +10,11 @@ table, and :func:`compact` folds the log into a snapshot when reads get slow.
 
 from __future__ import annotations
 
-import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorekit.operators.current import current_runs, latest_per_key
 from scorekit.session import output_dir
@@ -61,13 +62,13 @@ def ingest_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_batch(batch: DataFrame, target_dir: str, batch_key: str) -> None:
     """Merge one batch of deliveries into the store at ``target_dir``.
 
-    The batch's latest delivery per run_id is appended under ``log/batch=<batch_key>``
-    together with its validity; invalid ones are also written to ``quarantine``.  Merging
-    the same batch again rewrites the same partition with the same rows.
+    The batch's distinct deliveries are written under ``log/batch=<batch_key>`` with their
+    validity, and the invalid ones under ``quarantine/batch=<batch_key>`` with a reason.
+    Both writes are narrow (no shuffle): which delivery of a run is current is decided when
+    the store is read.  Merging the same batch again rewrites the same partition with the
+    same rows, so the target does not change.
     """
-    rows = latest_per_key(nan_to_null(batch.select(*COLUMNS), ["accuracy"]), ["run_id"],
-                          [F.col("received_at").desc()])
-    rows = rows.withColumn(VALID, validity())
+    rows = nan_to_null(batch.select(*COLUMNS), ["accuracy"]).withColumn(VALID, validity())
     write_table(rows, f"{target_dir}/log/batch={batch_key}")
     write_table(rows.where(~F.col(VALID)).withColumn("reason", invalid_reason()).drop(VALID),
                 f"{target_dir}/quarantine/batch={batch_key}")
@@ -91,7 +92,11 @@ def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
 
 
 def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
-    """The target table: per run_id the latest merged delivery, absent when it is invalid."""
+    """The target table: per run_id the latest merged delivery, absent when it is invalid.
+
+    Deliveries of one run share received_at only when they are identical, so the pick is
+    the same whatever order batches were merged in.
+    """
     store = _store(spark, target_dir)
     if store is None:
         return spark.createDataFrame([], EVAL_RUNS)
@@ -100,8 +105,8 @@ def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target_dir: str) -> str:
-    """Fold the log into a new snapshot folder, returning its path (a separate version, so a
-    reader of the old files is never disturbed)."""
+    """Fold the snapshot and log into one row per run_id in a new ``compacted`` folder and
+    return its path (a separate version, so a reader of the old files is never disturbed)."""
     store = _store(spark, target_dir)
     if store is None:
         raise ValueError(f"nothing merged into {target_dir}")
@@ -109,19 +114,43 @@ def compact(spark: SparkSession, target_dir: str) -> str:
     return write_table(latest, f"{target_dir}/compacted")
 
 
-def upsert_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def _arrival_day() -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
+
+
+def merge_batches(batches: list[tuple[str, DataFrame]], target_dir: str, parallel: int = 1) -> None:
+    """Merge ``(batch_key, batch)`` pairs into the store, in list order.
+
+    Merges commute (each writes only its own batch folders, and the store's read rule picks
+    the latest delivery whatever the order), so with ``parallel > 1`` up to that many merges
+    run as concurrent Spark jobs; they are still submitted in list order.
+    """
+    if parallel <= 1:
+        for key, batch in batches:
+            merge_batch(batch, target_dir, key)
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for fut in [pool.submit(merge_batch, batch, target_dir, key) for key, batch in batches]:
+            fut.result()
+
+
+def upsert_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                     parallel: int = 8) -> DataFrame:
     """Merge eval_runs batch by batch (one batch per UTC date of received_at, in date order)
     into a current-runs table keyed by run_id and return the target after the last batch.
 
-    Each batch reads only its own day (the date range is pushed into the Parquet scan).
+    The reports are first landed as daily arrival folders (``arrivals/day=...``, one pass
+    over the table), as a daily feed would deliver them; each merge then reads only its own
+    day's folder.
     """
-    target = output_dir(spark, "upsert_eval_runs", out_dir)
+    base = output_dir(spark, "upsert_eval_runs", out_dir)
     raw = read_table(spark, data_dir, "eval_runs")
-    day = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    days = sorted(r[0] for r in raw.select(day.alias("d")).distinct().collect())  # one value per calendar day
-    for d in days:
-        start = dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)
-        lo, hi = F.lit(start), F.lit(start + dt.timedelta(days=1))
-        batch = raw.where((F.col("received_at") >= lo) & (F.col("received_at") < hi))
-        merge_batch(batch, target, d.isoformat())
+    arrivals = f"{base}/arrivals"
+    write_table(raw.withColumn("day", _arrival_day()), arrivals, partition_by=["day"])
+    landed = spark.read.schema(T.StructType([*EVAL_RUNS.fields, T.StructField("day", T.DateType())])).parquet(arrivals)
+    # One value per calendar day with arrivals: a bounded list of batch keys.
+    days = sorted(r[0] for r in landed.select("day").distinct().collect())
+    target = f"{base}/target"
+    batches = [(d.isoformat(), landed.where(F.col("day") == F.lit(d)).drop("day")) for d in days]
+    merge_batches(batches, target, parallel)
     return read_current(spark, target)
