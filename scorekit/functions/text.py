@@ -1,9 +1,11 @@
 """Text keys and percentage text.
 
 Grouping keys ignore case, Unicode width and surrounding white space (NFKC normalisation,
-trimming, lower-casing).  Spark has no NFKC function, so non-ASCII values go through a
-vectorised pandas UDF; ASCII values, the vast majority, are keyed by built-in expressions
-and reach the UDF only as NULLs.
+trimming, lower-casing).  Spark has no NFKC function.  ASCII values, the vast majority, are
+keyed by built-in expressions.  For batch tables :func:`with_text_key` normalises only the
+distinct non-ASCII spellings (a small table) in Python and joins the result back, so the
+plan over the rows stays in the JVM; :func:`text_key` is the row-wise form for streams,
+where non-ASCII values go through a vectorised pandas UDF and ASCII ones reach it as NULLs.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -25,11 +27,33 @@ def _nfkc_key(s: pd.Series) -> pd.Series:
     return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).strip().lower())
 
 
+def _is_ascii(text: Column) -> Column:
+    return text.rlike(r"^[\x00-\x7F]*\z")
+
+
+def _ascii_key(text: Column) -> Column:
+    return F.lower(F.regexp_replace(text, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", ""))
+
+
 def text_key(text: Column) -> Column:
     """NFKC-normalised, trimmed, lower-cased text; NULL stays NULL."""
-    ascii_only = text.rlike(r"^[\x00-\x7F]*\z")
-    ascii_key = F.lower(F.regexp_replace(text, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", ""))
-    return F.when(ascii_only, ascii_key).otherwise(_nfkc_key(F.when(~ascii_only, text)))
+    ascii_only = _is_ascii(text)
+    return F.when(ascii_only, _ascii_key(text)).otherwise(_nfkc_key(F.when(~ascii_only, text)))
+
+
+def with_text_key(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``, the :func:`text_key` of ``col``, without a Python step over the rows.
+
+    The distinct non-ASCII spellings of ``col`` are normalised in Python (one small
+    aggregate) and joined back; the join broadcasts the spellings only behind a size check.
+    """
+    from scorekit.operators.joins import join_small
+
+    spellings = df.where(~_is_ascii(F.col(col))).select(col).distinct()
+    mapping = spellings.select(col, _nfkc_key(F.col(col)).alias("_nfkc"))
+    joined = join_small(df, mapping, on=col, how="left", small_is_derived=True)
+    key = F.when(_is_ascii(F.col(col)), _ascii_key(F.col(col))).otherwise(F.col("_nfkc"))
+    return joined.withColumn(out, key).drop("_nfkc")
 
 
 def format_percent(x: Column, digits: int = 0, sign_space: bool = False) -> Column:

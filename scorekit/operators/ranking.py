@@ -29,7 +29,10 @@ def global_rank(df: DataFrame, order: Sequence[Column], out: str = "rank") -> Da
 
     Sorting range-partitions the rows, so partition ``i`` holds an interval of the order.
     After materialising, each row's rank is its index inside its partition plus the row
-    count of all earlier partitions, a table with one row per partition.
+    count of all earlier partitions, a table with one row per partition.  The sorted rows
+    are written once to the shared checkpoint folder so that the counts and the numbering
+    see the very same partitions (recomputing the sort for each would let column pruning
+    and adaptive coalescing give the two uses different partition layouts).
     """
     ordered = materialize(df.orderBy(*order))
     local = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(

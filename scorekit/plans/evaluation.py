@@ -14,7 +14,7 @@ from scorekit.functions import gates
 from scorekit.functions.numbers import percent_int as percent_expr
 from scorekit.functions.numbers import safe_divide as divide_expr
 from scorekit.functions.text import format_percent as percent_text
-from scorekit.functions.text import report_line, text_key
+from scorekit.functions.text import report_line, with_text_key
 from scorekit.operators import profile, ranking, scaling
 from scorekit.operators.current import clean_current_runs, current_runs
 from scorekit.operators.joins import join_small
@@ -146,7 +146,7 @@ def score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _task_keyed(df: DataFrame) -> DataFrame:
-    return df.withColumn("task_key", text_key(F.col("task")))
+    return with_text_key(df, "task", "task_key")
 
 
 def daily_task_summary(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:

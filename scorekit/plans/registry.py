@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.functions.text import text_key
+from scorekit.functions.text import with_text_key
 from scorekit.operators.current import clean_current_runs
 from scorekit.operators.nested import array_length as length_of
 from scorekit.operators.nested import explode_distinct, label_set
@@ -48,7 +48,7 @@ def pack(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_name_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name keys (NFKC, trimmed, lower-cased) held by two or more registry ids."""
     m = models(spark, data_dir).where(F.col("model_name").isNotNull())
-    keyed = m.select(text_key(F.col("model_name")).alias("name_key"), "model_id")
+    keyed = with_text_key(m.select("model_name", "model_id"), "model_name", "name_key")
     agg = keyed.groupBy("name_key").agg(F.count(F.lit(1)).alias("n_models"),
                                          F.array_sort(F.collect_list("model_id")).alias("model_ids"))
     return agg.where(F.col("n_models") >= 2)
