@@ -238,9 +238,11 @@ def model_run_counts_top20(spark: SparkSession, data_dir: str, k: int = 20) -> D
     total = counts.agg(F.sum("n_runs").alias("_total"))
     top = counts.orderBy(F.col("n_runs").desc(), F.col("model_id").asc()).limit(k)
     top = top.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n_runs").desc(), F.col("model_id").asc())))
-    names = models(spark, data_dir).select("model_id", "model_name")
-    # ``top`` has at most k rows; the registry is filtered by it, not broadcast.
-    out = names.join(F.broadcast(top), "model_id", "right").crossJoin(F.broadcast(total))
+    # ``top`` has at most k rows: it is broadcast to pick the registry names, and the k
+    # names (a registry miss gives NULL) are joined back to it.
+    names = models(spark, data_dir).select("model_id", "model_name").join(
+        F.broadcast(top.select("model_id")), "model_id")
+    out = top.join(F.broadcast(names), "model_id", "left").crossJoin(F.broadcast(total))
     return out.select("rank", "model_id", "model_name", "n_runs", (F.col("n_runs") / F.col("_total")).alias("share"))
 
 
@@ -353,7 +355,8 @@ def late_report_audit(spark: SparkSession, data_dir: str, late_after_s: int = 86
     per_run = runs(spark, data_dir).groupBy("run_id").agg(
         F.min_by("ts", "received_at").alias("ts"), F.min("received_at").alias("first"),
         F.max("received_at").alias("last"))
-    delay = F.floor((F.unix_micros("first") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
+    # Whole seconds, truncated toward zero.
+    delay = ((F.unix_micros("first") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
     day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
     return per_run.select(day.alias("day"), delay.alias("delay"), (F.col("first") < F.col("last")).alias("corr")) \
         .groupBy("day").agg(
