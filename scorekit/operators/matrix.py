@@ -94,10 +94,17 @@ def mean_vectors(rows: DataFrame, suite: str = "suite", vals: str = "vals") -> D
 
 
 def center_columns(rows: DataFrame, suite: str = "suite", vals: str = "vals", out: str = "centered") -> DataFrame:
-    """Subtract each suite's column means from its rows' elements (doubles; NULL stays NULL)."""
+    """Subtract each suite's column means from its rows' elements (doubles; NULL stays NULL).
+
+    The rows must form rectangular matrices (see :func:`kept_rows`): a row whose length
+    differs from its suite's number of columns fails the job instead of being padded.
+    """
     joined = join_small(rows, mean_vectors(rows, suite, vals), on=suite, how="inner", small_is_derived=True)
     centered = F.zip_with(F.col(vals), F.col("_means"), lambda v, m: v.cast("double") - m)
-    return joined.withColumn(out, centered).drop("_means")
+    ragged = F.size(vals) != F.size("_means")
+    checked = F.when(ragged, F.raise_error(F.concat(F.lit("ragged matrix row in suite "), F.col(suite)))
+                     .cast("array<double>")).otherwise(centered)
+    return joined.withColumn(out, checked).drop("_means")
 
 
 def transpose_cells(rows: DataFrame, row_id: str = "row_id", suite: str = "suite", vals: str = "vals") -> DataFrame:

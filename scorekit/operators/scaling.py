@@ -55,6 +55,25 @@ def normalise(df: DataFrame, col: str, minimum: float | None = None, maximum: fl
     return joined.withColumn(out, _scaled(F.col(col), F.col("_lo"), F.col("_hi"))).drop("_lo", "_hi")
 
 
+def safe_divide(df: DataFrame, numerator: str, denominator: str, default: float = 0.0,
+                out: str = "ratio") -> DataFrame:
+    """True division of two columns in double precision, ``default`` where it is impossible.
+
+    Numbers and booleans take part; a column of any other type (text, for instance) makes
+    every result the default, decided from the schema rather than by casting the text.  A
+    zero divisor or a NULL operand gives the default; a NaN operand gives NaN.
+    """
+    from pyspark.sql import types as T
+
+    from scorekit.functions.numbers import numeric_or_none
+    from scorekit.functions.numbers import safe_divide as divide
+
+    types = [df.schema[c].dataType for c in (numerator, denominator)]
+    if not all(numeric_or_none(t) for t in types):
+        return df.withColumn(out, F.lit(float(default)).cast(T.DoubleType()))
+    return df.withColumn(out, divide(F.col(numerator), F.col(denominator), default))
+
+
 def scale(df: DataFrame, col: str, factor: float = 100, out: str | None = None) -> DataFrame:
     """Multiply by a constant (each element, for an array column); NaN becomes NULL."""
     c = F.col(col)

@@ -401,3 +401,33 @@ def experiment_analysis(spark: SparkSession, data_dir: str, out_dir: str | None
         "run_id", "model_id", "task", "accuracy", "latency_ms", "checkpoint_epoch", "pass")
     path = write_table(flagged, f"{base}/flagged")
     return read_back(spark, path, flagged.schema)
+
+
+# ---------------------------------------------------------------- trends
+
+
+def accuracy_by_checkpoint_epoch(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
+    """Per task key and checkpoint epoch of the evaluated model: current runs, scored runs,
+    mean accuracy and the share of scored runs reaching ``threshold`` (NULL when none is
+    scored).  Shows how far training must go before a task's accuracy levels off."""
+    cur = _task_keyed(clean_current_runs(runs(spark, data_dir)))
+    per_epoch = cur.groupBy("task_key", "checkpoint_epoch").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count(_acc()).alias("n_scored"), F.avg(_acc()).alias("mean"),
+        F.count_if(_acc() >= F.lit(threshold)).alias("_n_pass"))
+    rate = F.when(F.col("n_scored") > 0, F.col("_n_pass") / F.col("n_scored"))
+    return per_epoch.select("task_key", "checkpoint_epoch", "n_runs", "n_scored", "mean", rate.alias("pass_rate"))
+
+
+def weekly_task_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task key and UTC week of ts (starting Monday): current runs, scored runs, mean
+    accuracy, and its change from the task's previous week with runs (NULL for the first).
+
+    The change is a window over the weekly rows of one task, a few dozen rows per task.
+    """
+    cur = _task_keyed(clean_current_runs(runs(spark, data_dir)))
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / F.lit(86_400_000_000)).cast("int"))
+    week = F.next_day(F.date_sub(day, 7), "Mon")
+    weekly = cur.groupBy(week.alias("week_start"), "task_key").agg(
+        F.count(F.lit(1)).alias("n_runs"), F.count(_acc()).alias("n_scored"), F.avg(_acc()).alias("mean"))
+    prev = F.lag("mean").over(Window.partitionBy("task_key").orderBy("week_start"))
+    return weekly.select("week_start", "task_key", "n_runs", "n_scored", "mean", (F.col("mean") - prev).alias("change"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorekit.operators import matrix
@@ -59,6 +59,16 @@ def model_suite_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.when(F.col("n_cells") > 0, F.col("_total") / F.col("n_cells")).alias("advantage"))
 
 
+def suite_model_ranking(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Per test suite, the ``k`` models scoring furthest above the suite's column averages
+    (mean centred cell), best first, ties by smaller model_id; models without a non-NULL
+    cell are not ranked."""
+    adv = model_suite_advantage(spark, data_dir).where(F.col("advantage").isNotNull())
+    w = Window.partitionBy("suite").orderBy(F.col("advantage").desc(), F.col("model_id").asc())
+    ranked = adv.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    return ranked.select("suite", "rank", "model_id", "n_rows", "n_cells", "advantage")
+
+
 def matrix_centering_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Shape check, column means and centred cells per suite.
 

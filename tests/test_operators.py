@@ -396,6 +396,22 @@ def test_ragged_and_null_rows_are_set_aside(spark):
     assert centred[4][1] is None and centred[4][0] == pytest.approx(-1.0)
 
 
+def test_ragged_rows_fail_centring(spark):
+    rows = [(0, "m", [1, 2]), (1, "m", [1, 2, 3])]
+    grid = spark.createDataFrame(rows, "row_id bigint, suite string, vals array<bigint>")
+    with pytest.raises(Exception):
+        matrix.center_columns(grid).collect()
+
+
+def test_safe_divide_decides_from_the_schema(spark):
+    text = spark.createDataFrame([("hello", 2), ("10", 2)], "n string, d bigint")
+    assert col_values(scaling.safe_divide(text, "n", "d"), "ratio") == [0.0, 0.0]
+    nums = spark.createDataFrame([(10, 2), (10, 0), (3, 4)], "n bigint, d bigint")
+    nums = nums.withColumn("b", F.lit(True))
+    assert col_values(scaling.safe_divide(nums, "n", "d"), "ratio") == [5.0, 0.0, 0.75]
+    assert col_values(scaling.safe_divide(nums, "b", "d"), "ratio") == [0.5, 0.0, 0.25]
+
+
 def test_nan_to_null_only_touches_floating_columns(spark):
     df = spark.createDataFrame([(NAN, 1, "nan")], "a double, b bigint, c string")
     assert tuple(nan_to_null(df).collect()[0]) == (None, 1, "nan")
