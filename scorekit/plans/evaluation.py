@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from scorekit.functions import gates
 from scorekit.functions.numbers import percent_int as percent_expr
-from scorekit.functions.numbers import safe_divide as divide_expr
 from scorekit.functions.text import format_percent as percent_text
 from scorekit.functions.text import report_line, with_text_key
 from scorekit.operators import profile, ranking, scaling
@@ -96,7 +95,7 @@ def normalise_bounds(spark: SparkSession, data_dir: str, minimum: float = 50, ma
 
 
 def safe_divide(spark: SparkSession, data_dir: str, default: float = 0.0) -> DataFrame:
-    df = runs(spark, data_dir).withColumn("ratio", divide_expr(F.col("n_correct"), F.col("n_examples"), default))
+    df = scaling.safe_divide(runs(spark, data_dir), "n_correct", "n_examples", default, out="ratio")
     return df.select("run_id", "received_at", "n_correct", "n_examples", "ratio")
 
 
