@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorekit.session import materialize
+
 #: Width of the time buckets that split one key's rows (one hour, in microseconds).
 BUCKET_MICROS = 3_600_000_000
 
@@ -28,7 +30,9 @@ def sequence_within(df: DataFrame, by: Sequence[str], ts: str, ties: Sequence[st
     ever holds more than one bucket of a key, however large the key is.
     """
     by = list(by)
-    keyed = df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
+    # Both the per-bucket counts and the numbering read the keyed rows; writing them once to
+    # the checkpoint folder keeps the input (often itself a shuffle) from being computed twice.
+    keyed = materialize(df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))))
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running_max:
         aggs.append(F.max(running_max).alias("_bmax"))
