@@ -1,8 +1,8 @@
 """Ingesting evaluation reports into a current-runs table.
 
 ``ingest_eval_runs`` is the full load.  The incremental path keeps the target table as a
-merge-on-read store: every merged batch is appended under ``log/batch=<key>`` (its own
-partition, overwritten if the same batch is merged again, so re-merging is a no-op), and
+merge-on-read store: every merged batch is appended under ``deliveries/batch=<key>`` (its
+own folder, overwritten if the same batch is merged again, so re-merging is a no-op), and
 the current table is read as "per run_id the delivery with the latest received_at, unless
 that delivery is invalid".  A merge therefore costs the size of its batch, not of the
 table, and :func:`compact` folds the log into a snapshot when reads get slow.
@@ -62,27 +62,43 @@ def ingest_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def merge_batch(batch: DataFrame, target_dir: str, batch_key: str) -> None:
     """Merge one batch of deliveries into the store at ``target_dir``.
 
-    The batch's distinct deliveries are written under ``log/batch=<batch_key>`` with their
-    validity, and the invalid ones under ``quarantine/batch=<batch_key>`` with a reason.
-    Both writes are narrow (no shuffle): which delivery of a run is current is decided when
-    the store is read.  Merging the same batch again rewrites the same partition with the
-    same rows, so the target does not change.
+    One job writes the batch's deliveries with their validity under
+    ``deliveries/batch=<batch_key>/kind=log`` and the invalid ones, with a reason, under
+    ``.../kind=quarantine``.  The write is narrow (no shuffle): which delivery of a run is
+    current is decided when the store is read.  Merging the same batch again replaces the
+    same folder with the same rows, so the target does not change.
     """
     rows = nan_to_null(batch.select(*COLUMNS), ["accuracy"]).withColumn(VALID, validity())
-    write_table(rows, f"{target_dir}/log/batch={batch_key}")
-    write_table(rows.where(~F.col(VALID)).withColumn("reason", invalid_reason()).drop(VALID),
-                f"{target_dir}/quarantine/batch={batch_key}")
+    log = rows.withColumn("reason", F.lit(None).cast("string")).withColumn("kind", F.lit("log"))
+    quarantined = rows.where(~F.col(VALID)).withColumn("reason", invalid_reason()).withColumn("kind", F.lit("quarantine"))
+    write_table(log.unionByName(quarantined), f"{target_dir}/deliveries/batch={batch_key}", partition_by=["kind"])
+
+
+_STORE_SCHEMA = T.StructType([*EVAL_RUNS.fields, T.StructField(VALID, T.BooleanType()),
+                              T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType()),
+                              T.StructField("kind", T.StringType())])
+
+
+def _deliveries(spark: SparkSession, target_dir: str, kind: str) -> DataFrame | None:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        return spark.read.schema(_STORE_SCHEMA).parquet(f"{target_dir}/deliveries").where(F.col("kind") == kind)
+    except AnalysisException:
+        return None
 
 
 def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
     from pyspark.sql.utils import AnalysisException
 
     parts = []
-    for sub in ("snapshot", "log"):
-        try:
-            parts.append(spark.read.parquet(f"{target_dir}/{sub}").select(*COLUMNS, VALID))
-        except AnalysisException:
-            continue
+    log = _deliveries(spark, target_dir, "log")
+    if log is not None:
+        parts.append(log.select(*COLUMNS, VALID))
+    try:
+        parts.append(spark.read.parquet(f"{target_dir}/snapshot").select(*COLUMNS, VALID))
+    except AnalysisException:
+        pass
     if not parts:
         return None
     out = parts[0]
@@ -91,6 +107,14 @@ def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
     return out
 
 
+def read_quarantine(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Every invalid delivery merged into the store, with its reason and batch."""
+    q = _deliveries(spark, target_dir, "quarantine")
+    if q is None:
+        return spark.createDataFrame([], T.StructType([*EVAL_RUNS.fields, T.StructField("reason", T.StringType())]))
+    return q.select(*COLUMNS, "reason", "batch")
+
+
 def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
     """The target table: per run_id the latest merged delivery, absent when it is invalid.
 
@@ -105,8 +129,9 @@ def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target_dir: str) -> str:
-    """Fold the snapshot and log into one row per run_id in a new ``compacted`` folder and
-    return its path (a separate version, so a reader of the old files is never disturbed)."""
+    """Fold the snapshot and the merged deliveries into one row per run_id in a new
+    ``compacted`` folder and return its path (a separate version, so a reader of the old
+    files is never disturbed)."""
     store = _store(spark, target_dir)
     if store is None:
         raise ValueError(f"nothing merged into {target_dir}")

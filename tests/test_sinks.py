@@ -60,7 +60,7 @@ def test_merging_batches_twice_or_out_of_order_changes_nothing(spark, tmp_path):
     ingest.merge_batches([("d2", day2), ("d1", day1), ("d2", day2)], b, parallel=2)
     assert rows_of(ingest.read_current(spark, b)) == once
     assert {r[0]: r[4] for r in once} == {1: 0.6, 2: None}
-    quarantined = {r["run_id"]: r["reason"] for r in spark.read.parquet(f"{a}/quarantine").collect()}
+    quarantined = {r["run_id"]: r["reason"] for r in ingest.read_quarantine(spark, a).collect()}
     assert quarantined == {3: "accuracy outside [0, 1]", 4: "negative latency_ms"}
     compacted = spark.read.parquet(ingest.compact(spark, a))
     assert compacted.count() == 4
