@@ -415,3 +415,55 @@ def test_safe_divide_decides_from_the_schema(spark):
 def test_nan_to_null_only_touches_floating_columns(spark):
     df = spark.createDataFrame([(NAN, 1, "nan")], "a double, b bigint, c string")
     assert tuple(nan_to_null(df).collect()[0]) == (None, 1, "nan")
+
+
+# ---------------------------------------------------------------- DataFrame-level operators
+
+
+def test_decision_operators_add_one_column(experiments):
+    from scorekit.operators import decisions
+
+    df = decisions.pass_flag(experiments, "accuracy")
+    df = decisions.pass_status(df, "accuracy", 0.9)
+    df = decisions.release_gate(df, "accuracy", "latency_ms", out="gate")
+    df = decisions.release_gate_strict(df, "accuracy", "latency_ms", out="strict")
+    rows = {r["model"]: (r["passed"], r["status"], r["gate"], r["strict"]) for r in df.collect()}
+    assert rows["Model A"] == (True, "fail", "keep training", "keep training")
+    assert rows["Model C"] == (False, "fail", "keep training", "keep training")
+    assert rows["Model D"] == (True, "pass", "ship it", "ship it")
+    assert rows["Model F"] == (True, "fail", "ship it", "keep training")
+
+
+def test_cleaning_operators(spark):
+    from scorekit.operators import cleaning
+
+    df = spark.createDataFrame([("1.43", 87.9, 0.87), ("N/A", -87.9, 0.29), (None, None, None)],
+                               "t string, x double, r double")
+    out = cleaning.to_float(df, "t", out="v")
+    out = cleaning.truncate_int(out, "x", out="xi")
+    out = cleaning.percent_int(out, "r", out="p")
+    out = cleaning.format_percent(out, "r", 4, sign_space=True, out="pct")
+    rows = [(r["v"], r["xi"], r["p"], r["pct"]) for r in out.collect()]
+    assert rows == [(1.43, 87, 87, " 87.0000%"), (0.0, -87, 28, " 29.0000%"), (0.0, None, None, None)]
+    assert col_values(cleaning.parse_float(df.where("t = '1.43'"), "t", out="v"), "v") == [1.43]
+    with pytest.raises(Exception):
+        cleaning.parse_float(df, "t", out="v").collect()
+    ints = spark.createDataFrame([(" 15",), ("1_0",), (None,)], "t string")
+    assert col_values(cleaning.parse_int(ints, "t", out="v"), "v") == [15, 10, None]
+    with pytest.raises(Exception):
+        cleaning.parse_int(spark.createDataFrame([("12.5",)], "t string"), "t").collect()
+
+
+def test_report_lines_from_a_template(spark):
+    from scorekit.operators import cleaning
+
+    df = spark.createDataFrame([("Model A", 0.82, 10, 1, 0.65), ("Model B", None, 5, 2, 0.72)],
+                               "model string, accuracy double, epochs bigint, epoch bigint, score double")
+    lines = cleaning.report_lines(df, "Model {model} reached {accuracy:.0%} accuracy after {epochs} epoches.")
+    assert col_values(lines, "line") == ["Model Model A reached 82% accuracy after 10 epoches.", None]
+    epochs = cleaning.report_lines(df, "epoch {epoch}: {score}")
+    assert col_values(epochs, "line") == ["epoch 1: 0.65", "epoch 2: 0.72"]
+    greeting = cleaning.report_lines(df, "{{{model}}} scored {score: .4%}")
+    assert col_values(greeting, "line")[0] == "{Model A} scored  65.0000%"
+    with pytest.raises(KeyError):
+        cleaning.report_lines(df, "{absent}")
