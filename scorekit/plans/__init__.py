@@ -14,6 +14,6 @@ from pathlib import Path
 _HERE = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def duckdb_sql() -> dict[str, str]:
     """Job name to the DuckDB SQL stating its result."""
     return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}

@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns what DuckDB computes from the same tables.
+"""Every job with DuckDB SQL returns what DuckDB computes from the same tables.
 
 Runs on the smallest scale and on the odd copy of the tables (NULLs, repeated rows and
 repeated keys).  Jobs are found by name in the ``scorekit.plans`` modules.
@@ -9,10 +9,10 @@ from __future__ import annotations
 import pytest
 
 from compare import compare
-from scorekit.plans import curves, evaluation, ingest, matrices, metrics, reference_sql, registry
+from scorekit.plans import curves, evaluation, ingest, matrices, metrics, duckdb_sql, registry
 
 MODULES = (evaluation, curves, matrices, metrics, registry, ingest)
-SQL = reference_sql()
+SQL = duckdb_sql()
 # The batch-by-batch merge replays about 180 daily batches; once is enough.
 SMALL_ONLY = {"upsert_eval_runs"}
 
@@ -25,7 +25,7 @@ def job(name):
     raise LookupError(name)
 
 
-def test_every_reference_query_names_a_job():
+def test_every_sql_file_names_a_job():
     for name in SQL:
         job(name)
 
@@ -34,7 +34,7 @@ CASES = [(name, "sf0.001") for name in SQL] + [(name, "odd") for name in SQL if
 
 
 @pytest.mark.parametrize("name, folder", CASES)
-def test_job_matches_reference_sql(spark, test_data_dir, name, folder):
+def test_job_matches_duckdb_sql(spark, test_data_dir, name, folder):
     data_dir = f"{test_data_dir}/{folder}"
     diffs = compare(job(name)(spark, data_dir), data_dir, SQL[name])
     assert not diffs, "\n".join(diffs)

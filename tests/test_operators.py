@@ -1,4 +1,4 @@
-"""Operators on small hand-built tables: the worked examples of the original notebooks and
+"""Operators on small hand-built tables: worked examples of each operator and
 the edge cases where Spark's obvious expression would give another answer."""
 
 from __future__ import annotations
