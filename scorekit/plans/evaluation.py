@@ -430,3 +430,33 @@ def weekly_task_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_runs"), F.count(_acc()).alias("n_scored"), F.avg(_acc()).alias("mean"))
     prev = F.lag("mean").over(Window.partitionBy("task_key").orderBy("week_start"))
     return weekly.select("week_start", "task_key", "n_runs", "n_scored", "mean", (F.col("mean") - prev).alias("change"))
+
+
+def family_gate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model family (NULL when the model or its family is unknown): current runs, and the
+    share of them that ship under the standard and the strict release gate.
+
+    Runs are counted per model first, so the registry is joined to one row per model.
+    """
+    cur = _decisions(clean_current_runs(runs(spark, data_dir), latency=True))
+    per_model = cur.groupBy("model_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("gate") == "ship it").alias("_ship"),
+        F.count_if(F.col("strict_gate") == "ship it").alias("_ship_strict"))
+    families = models(spark, data_dir).select("model_id", "family")
+    joined = join_small(per_model, families, "model_id", "left")
+    per_family = joined.groupBy("family").agg(
+        F.sum("_n").alias("n_runs"), F.sum("_ship").alias("_ship"), F.sum("_ship_strict").alias("_strict"))
+    return per_family.select(
+        "family", F.col("n_runs").cast("long"), (F.col("_ship") / F.col("n_runs")).alias("ship_share"),
+        (F.col("_strict") / F.col("n_runs")).alias("strict_ship_share"))
+
+
+def latency_outliers(spark: SparkSession, data_dir: str, q: float = 0.99) -> DataFrame:
+    """Current runs slower than their task's interpolated ``q`` latency quantile (negative
+    latency counts as missing), with that quantile.  The per-task quantiles are one
+    aggregate, joined back behind a size check."""
+    cur = _task_keyed(clean_current_runs(runs(spark, data_dir), latency=True)).where(_lat().isNotNull())
+    limits = cur.groupBy("task_key").agg(profile.quantiles(_lat(), (q,))[0].alias("limit"))
+    joined = join_small(cur, limits, "task_key", "inner", small_is_derived=True, null_safe=True)
+    return joined.where(_lat() > F.col("limit")).select(
+        "run_id", "task_key", "model_id", "latency_ms", F.col("limit").alias("p99"))
