@@ -1,59 +1,35 @@
 """Text keys and percentage text.
 
-Grouping keys ignore case, Unicode width and surrounding white space (NFKC normalisation,
-trimming, lower-casing).  Spark has no NFKC function.  ASCII values, the vast majority, are
-keyed by built-in expressions.  For batch tables :func:`with_text_key` normalises only the
-distinct non-ASCII spellings (a small table) in Python and joins the result back, so the
-plan over the rows stays in the JVM; :func:`text_key` is the row-wise form for streams,
-where non-ASCII values go through a vectorised pandas UDF and ASCII ones reach it as NULLs.
+Grouping keys ignore case, Unicode width and surrounding white space: NFKC normalisation,
+trimming and lower-casing, as Python's ``unicodedata.normalize("NFKC", s).strip().lower()``.
+Spark has no NFKC function, but Spark 4 ships ICU4J (for collations), whose static
+``Normalizer.compose(text, true)`` is NFKC; ``reflect`` calls it inside the JVM, and only for
+non-ASCII text (ASCII is already NFKC).  No Python runs over the rows.  ICU may follow a
+newer Unicode version than Python; the two agree on every character Python's tables assign.
 """
 
 from __future__ import annotations
 
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
-
-# Characters Python's str.strip() removes in the ASCII range: \t \n \v \f \r, \x1c-\x1f, space.
-_ASCII_SPACE = r"[\t\n\x0B\f\r\x1C-\x1F ]"
-
-
-@pandas_udf(T.StringType())
-def _nfkc_key(s: pd.Series) -> pd.Series:
-    return s.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).strip().lower())
 
+# White space that str.strip() removes: Unicode White_Space plus the separators \x1c-\x1f.
+_SPACE = r"[\p{IsWhite_Space}\x1C-\x1F]"
 
-def _is_ascii(text: Column) -> Column:
-    return text.rlike(r"^[\x00-\x7F]*\z")
 
-
-def _ascii_key(text: Column) -> Column:
-    return F.lower(F.regexp_replace(text, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", ""))
+def _nfkc(text: Column) -> Column:
+    icu = F.call_function("reflect", F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    return F.when(text.rlike(r"^[\x00-\x7F]*\z"), text).otherwise(F.when(text.isNotNull(), icu))
 
 
 def text_key(text: Column) -> Column:
     """NFKC-normalised, trimmed, lower-cased text; NULL stays NULL."""
-    ascii_only = _is_ascii(text)
-    return F.when(ascii_only, _ascii_key(text)).otherwise(_nfkc_key(F.when(~ascii_only, text)))
+    return F.lower(F.regexp_replace(_nfkc(text), rf"^{_SPACE}+|{_SPACE}+\z", ""))
 
 
 def with_text_key(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``out``, the :func:`text_key` of ``col``, without a Python step over the rows.
-
-    The distinct non-ASCII spellings of ``col`` are normalised in Python (one small
-    aggregate) and joined back; the join broadcasts the spellings only behind a size check.
-    """
-    from scorekit.operators.joins import join_small
-
-    spellings = df.where(~_is_ascii(F.col(col))).select(col).distinct()
-    mapping = spellings.select(col, _nfkc_key(F.col(col)).alias("_nfkc"))
-    joined = join_small(df, mapping, on=col, how="left", small_is_derived=True)
-    key = F.when(_is_ascii(F.col(col)), _ascii_key(F.col(col))).otherwise(F.col("_nfkc"))
-    return joined.withColumn(out, key).drop("_nfkc")
+    """Add ``out``, the :func:`text_key` of ``col``."""
+    return df.withColumn(out, text_key(F.col(col)))
 
 
 def format_percent(x: Column, digits: int = 0, sign_space: bool = False) -> Column:

@@ -467,3 +467,15 @@ def test_report_lines_from_a_template(spark):
     assert col_values(greeting, "line")[0] == "{Model A} scored  65.0000%"
     with pytest.raises(KeyError):
         cleaning.report_lines(df, "{absent}")
+
+
+def test_text_key_agrees_with_python_on_assigned_characters(spark):
+    import unicodedata
+
+    chars = [chr(c) for c in range(0x20, 0x10000)
+             if not 0xD800 <= c <= 0xDFFF and unicodedata.category(chr(c)) != "Cn"]
+    texts = chars + [f" {c}Ab{c} " for c in chars[::7]] + ["ΟΔΟΣ ΟΔΟΣ", "　ｑａ ", "\x1cqa\x1f"]
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r["i"]: r["k"] for r in df.select("i", text.text_key(F.col("t")).alias("k")).collect()}
+    wrong = [t for i, t in enumerate(texts) if got[i] != unicodedata.normalize("NFKC", t).strip().lower()]
+    assert wrong == []
