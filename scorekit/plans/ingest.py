@@ -74,6 +74,9 @@ def merge_batch(batch: DataFrame, target_dir: str, batch_key: str) -> None:
     write_table(log.unionByName(quarantined), f"{target_dir}/deliveries/batch={batch_key}", partition_by=["kind"])
 
 
+_SNAPSHOT_SCHEMA = T.StructType([*EVAL_RUNS.fields, T.StructField(VALID, T.BooleanType()),
+                                 T.StructField("upto", T.StringType())])
+_COVERED_SCHEMA = T.StructType([T.StructField("batch", T.StringType())])
 _STORE_SCHEMA = T.StructType([*EVAL_RUNS.fields, T.StructField(VALID, T.BooleanType()),
                               T.StructField("reason", T.StringType()), T.StructField("batch", T.StringType()),
                               T.StructField("kind", T.StringType())])
@@ -88,17 +91,41 @@ def _deliveries(spark: SparkSession, target_dir: str, kind: str) -> DataFrame |
         return None
 
 
-def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
+def _batch_keys(df: DataFrame, column: str) -> list[str]:
+    """The values of a partition column, from the file listing alone (no job runs)."""
+    marker = f"/{column}="
+    return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in df.inputFiles() if marker in f})
+
+
+def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame, DataFrame] | None:
+    """The newest compacted snapshot and the table of batch keys it covers, if any."""
     from pyspark.sql.utils import AnalysisException
 
+    try:
+        snaps = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{target_dir}/snapshot")
+    except AnalysisException:
+        return None
+    versions = _batch_keys(snaps, "upto")
+    if not versions:
+        return None
+    upto = versions[-1]
+    covered = spark.read.schema(_COVERED_SCHEMA).parquet(f"{target_dir}/covered/upto={upto}")
+    return snaps.where(F.col("upto") == upto).drop("upto"), covered
+
+
+def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
+    """Every delivery that decides the current table: the newest snapshot plus the merged
+    batches it does not cover."""
     parts = []
     log = _deliveries(spark, target_dir, "log")
+    snapshot = _latest_snapshot(spark, target_dir)
+    if snapshot is not None:
+        snap, covered = snapshot
+        parts.append(snap.select(*COLUMNS, VALID))
+        if log is not None:
+            log = log.join(F.broadcast(covered), "batch", "left_anti")
     if log is not None:
         parts.append(log.select(*COLUMNS, VALID))
-    try:
-        parts.append(spark.read.parquet(f"{target_dir}/snapshot").select(*COLUMNS, VALID))
-    except AnalysisException:
-        pass
     if not parts:
         return None
     out = parts[0]
@@ -129,14 +156,27 @@ def read_current(spark: SparkSession, target_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, target_dir: str) -> str:
-    """Fold the snapshot and the merged deliveries into one row per run_id in a new
-    ``compacted`` folder and return its path (a separate version, so a reader of the old
-    files is never disturbed)."""
-    store = _store(spark, target_dir)
-    if store is None:
+    """Fold everything merged so far into a snapshot with one row per run_id, and return its
+    path.
+
+    The snapshot is written under ``snapshot/upto=<last batch key>``, and the keys of the
+    batches it folds in under ``covered/upto=...``.  Later reads take the newest snapshot and
+    only the batches it does not cover, so their cost no longer grows with every merge.
+    Re-merging a covered batch changes nothing, and a batch merged during compaction is read
+    from the log.  Earlier snapshots stay in place for readers that are still using them.
+    """
+    log = _deliveries(spark, target_dir, "log")
+    if log is None:
         raise ValueError(f"nothing merged into {target_dir}")
-    latest = latest_per_key(store, ["run_id"], [F.col("received_at").desc()])
-    return write_table(latest, f"{target_dir}/compacted")
+    keys = _batch_keys(log, "batch")
+    store = _store(spark, target_dir)
+    latest = latest_per_key(store, ["run_id"], [F.col("received_at").desc()]).select(*COLUMNS, VALID)
+    upto = keys[-1]
+    covered = spark.createDataFrame([(k,) for k in keys], _COVERED_SCHEMA)
+    snap_path = f"{target_dir}/snapshot/upto={upto}"
+    write_table(latest, snap_path)
+    write_table(covered, f"{target_dir}/covered/upto={upto}")
+    return snap_path
 
 
 def _arrival_day() -> Column:

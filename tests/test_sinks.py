@@ -64,3 +64,19 @@ def test_merging_batches_twice_or_out_of_order_changes_nothing(spark, tmp_path):
     assert quarantined == {3: "accuracy outside [0, 1]", 4: "negative latency_ms"}
     compacted = spark.read.parquet(ingest.compact(spark, a))
     assert compacted.count() == 4
+    assert rows_of(ingest.read_current(spark, a)) == once
+
+
+def test_reads_after_compaction_use_the_snapshot_and_newer_batches(spark, tmp_path):
+    day1 = spark.createDataFrame([report(1, 0.8, 50, 0), report(2, 0.5, 20, 1)], EVAL_RUNS)
+    day2 = spark.createDataFrame([report(1, 0.6, 40, 1500), report(3, 0.9, 10, 1501)], EVAL_RUNS)
+    day3 = spark.createDataFrame([report(2, -1.0, 20, 3000), report(4, 0.7, 5, 3001)], EVAL_RUNS)
+    full, store = str(tmp_path / "full"), str(tmp_path / "store")
+    ingest.merge_batches([("d1", day1), ("d2", day2), ("d3", day3)], full)
+    ingest.merge_batches([("d1", day1), ("d2", day2)], store)
+    ingest.compact(spark, store)
+    ingest.merge_batches([("d1", day1), ("d3", day3)], store)
+    assert rows_of(ingest.read_current(spark, store)) == rows_of(ingest.read_current(spark, full))
+    ingest.compact(spark, store)
+    assert rows_of(ingest.read_current(spark, store)) == rows_of(ingest.read_current(spark, full))
+    assert {r[0] for r in ingest.read_current(spark, store).collect()} == {1, 3, 4}
