@@ -41,3 +41,25 @@ def test_columns_are_pruned_at_the_scan(spark, small_dir):
     plan = executed(evaluation.normalise(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("notes" not in line for line in scans)
+
+
+def test_small_sides_are_broadcast_only_within_their_bounds(spark):
+    from pyspark.sql import functions as F
+
+    from scorekit.operators.joins import join_small, measure
+
+    big = spark.range(1000).withColumn("k", F.col("id") % 10)
+    small = spark.range(10).withColumnRenamed("id", "k").withColumn("name", F.lit("x" * 100))
+    rows, size = measure(small)
+    assert rows == 10 and size >= 10 * 108
+    # Spark's own size-based broadcast is switched off so that only the hint decides.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" in executed(join_small(big, small, "k"))
+        by_rows = executed(join_small(big, small, "k", max_rows=5))
+        by_bytes = executed(join_small(big, small, "k", max_bytes=500))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    for plan in (by_rows, by_bytes):
+        assert "BroadcastHashJoin" not in plan
