@@ -460,3 +460,22 @@ def latency_outliers(spark: SparkSession, data_dir: str, q: float = 0.99) -> Dat
     joined = join_small(cur, limits, "task_key", "inner", small_is_derived=True, null_safe=True)
     return joined.where(_lat() > F.col("limit")).select(
         "run_id", "task_key", "model_id", "latency_ms", F.col("limit").alias("p99"))
+
+
+def report_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task key: how late each run's first report arrived, in whole seconds after ts
+    (truncated toward zero): run count, interpolated p50, p90 and p99, and the largest delay.
+
+    A run's task and ts are those of its earliest delivery.
+    """
+    first = F.min_by(F.struct("task", "ts"), "received_at")
+    per_run = runs(spark, data_dir).groupBy("run_id").agg(first.alias("f"), F.min("received_at").alias("first"))
+    delays = per_run.select(
+        F.col("f.task").alias("task"),
+        ((F.unix_micros("first") - F.unix_micros(F.col("f.ts"))) / F.lit(1_000_000)).cast("long").alias("delay_s"))
+    keyed = _task_keyed(delays)
+    q = profile.quantiles(F.col("delay_s"), (0.5, 0.9, 0.99))
+    return keyed.groupBy("task_key").agg(F.count(F.lit(1)).alias("n_runs"), q.alias("_q"),
+                                         F.max("delay_s").alias("max_delay_s")).select(
+        "task_key", "n_runs", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
+        F.col("_q")[2].alias("p99_s"), "max_delay_s")

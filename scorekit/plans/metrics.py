@@ -80,3 +80,20 @@ def logged_vs_reported_accuracy(spark: SparkSession, data_dir: str, tolerance: f
     joined = cur.select("run_id", "accuracy").join(latest.select("run_id", "line_id", "logged"), "run_id")
     diff = F.abs(F.col("accuracy") - F.col("logged"))
     return joined.select("run_id", "accuracy", "line_id", "logged", diff.alias("diff")).where(F.col("diff") > tolerance)
+
+
+#: The metric names the evaluation log writes, in the column order of the wide table.
+METRICS = ["accuracy", "f1", "latency_ms", "epochs", "throughput"]
+
+
+def run_metric_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per run with each metric's latest logged value as a column.
+
+    Per run and metric, the line with the latest logged_at (ties: larger line_id) among
+    those whose text is a number other than NaN; NULL where a run logged no such line for a
+    metric.  The pivot names its values, so Spark runs no extra job to find them.
+    """
+    lines = metric_text(spark, data_dir).where(is_number(_text())).withColumn("v", number_value(_text()))
+    lines = lines.where(~F.isnan("v"))
+    latest = F.max_by("v", F.struct("logged_at", "line_id"))
+    return lines.groupBy("run_id").pivot("metric", METRICS).agg(latest).select("run_id", *METRICS)
