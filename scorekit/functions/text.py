@@ -42,7 +42,8 @@ def format_percent(x: Column, digits: int = 0, sign_space: bool = False) -> Colu
     p = x.cast("double") * F.lit(100.0)
     body = F.translate(F.format_number(p, digits), ",", "")
     if sign_space:
-        body = F.when(p >= 0, F.concat(F.lit(" "), body)).otherwise(body)
+        # The sign is read from the text, so negative zero keeps its '-' and gets no space.
+        body = F.when(body.startswith("-"), body).otherwise(F.concat(F.lit(" "), body))
     return F.when(~F.isnan(p), F.concat(body, F.lit("%")))
 
 

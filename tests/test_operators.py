@@ -288,6 +288,7 @@ def test_safe_divide(spark):
 @pytest.mark.parametrize("x, pct0, pct4", [
     (0.87, "87%", " 87.0000%"), (0.125, "12%", " 12.5000%"), (0.375, "38%", " 37.5000%"),
     (15.0, "1500%", " 1500.0000%"), (-1.0, "-100%", "-100.0000%"), (NAN, None, None), (None, None, None),
+    (-0.0, "-0%", "-0.0000%"), (-4e-7, "-0%", "-0.0000%"), (0.0, "0%", " 0.0000%"),
 ])
 def test_format_percent(spark, x, pct0, pct4):
     df = spark.createDataFrame([(x,)], "x double")
