@@ -480,3 +480,46 @@ def test_text_key_agrees_with_python_on_assigned_characters(spark):
     got = {r["i"]: r["k"] for r in df.select("i", text.text_key(F.col("t")).alias("k")).collect()}
     wrong = [t for i, t in enumerate(texts) if got[i] != unicodedata.normalize("NFKC", t).strip().lower()]
     assert wrong == []
+
+
+def test_to_float_agrees_with_python_float_on_random_ascii_text(spark):
+    import random
+
+    rng = random.Random(7)
+    alphabet = "0123456789._eE+- \tnaifINFty"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9))) for _ in range(3000)]
+    texts += ["infinity", "-Infinity", "+nan", "1_000.000_1", "1e1_0", "_1", "1__0", "1e", "e1", ".", "+", "..1"]
+
+    def python(t):
+        try:
+            return float(t)
+        except ValueError:
+            return 0.0
+
+    got = parse_all(spark, texts, numbers.to_float)
+    for t, v in zip(texts, got):
+        want = python(t)
+        assert (math.isnan(v) and math.isnan(want)) or v == want, t
+
+
+def test_integer_parse_agrees_with_python_int_on_random_ascii_text(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = "0123456789_+- \t.e"
+    texts = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 8))) for _ in range(3000)]
+    texts += ["9223372036854775807", "-9223372036854775808", "9223372036854775808", "1_0", " +15 "]
+
+    def python(t):
+        try:
+            v = int(t)
+        except ValueError:
+            return None
+        return v if -2**63 <= v < 2**63 else None
+
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r["i"]: r["v"] for r in df.select("i", numbers.integer_value(F.col("t")).alias("v"),
+                                              numbers.is_integer(F.col("t")).alias("ok")).collect()
+           if r["ok"]}
+    for i, t in enumerate(texts):
+        assert got.get(i) == python(t), t
