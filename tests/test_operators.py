@@ -523,3 +523,24 @@ def test_integer_parse_agrees_with_python_int_on_random_ascii_text(spark):
            if r["ok"]}
     for i, t in enumerate(texts):
         assert got.get(i) == python(t), t
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_lenient_operators_give_the_same_answers_with_ansi_on_and_off(spark, ansi):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        texts = ["1d", "0x1p3", "", None, "1_000", "nan", "12.5", "1e400"]
+        got = parse_all(spark, texts, numbers.to_float)
+        assert got[:5] == [0.0, 0.0, 0.0, 0.0, 1000.0] and math.isnan(got[5]) and got[6:] == [12.5, math.inf]
+        ints = spark.createDataFrame([("12.5",), ("99999999999999999999",), ("7",)], "t string")
+        assert col_values(ints.select(numbers.integer_value(F.col("t")).alias("v")), "v") == [None, None, 7]
+        df = spark.createDataFrame([(1e30, 0), (-87.9, 2), (float("nan"), 0)], "x double, d bigint")
+        out = df.select(numbers.truncate_int(F.col("x")).alias("t"), numbers.percent_int(F.col("x")).alias("p"),
+                        numbers.safe_divide(F.col("x"), F.col("d")).alias("r")).collect()
+        assert [(r["t"], r["p"], r["r"]) for r in out][:2] == [(None, None, 0.0), (-87, -8790, -43.95)]
+        assert out[2]["t"] is None and out[2]["r"] == 0.0
+        flat = scaling.normalise(scores_df(spark, [5.0, 5.0, None]), "score", out="n").orderBy("pos")
+        assert col_values(flat, "n") == [0.0, 0.0, None]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
