@@ -54,8 +54,17 @@ def sequence_within(df: DataFrame, by: Sequence[str], ts: str, ties: Sequence[st
 
 def number_epochs(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (),
                   out: str = "epoch") -> DataFrame:
-    """Number the rows of each series from 1 in ``order_by`` order (for short series)."""
-    w = Window.partitionBy(*by).orderBy(*order_by) if by else Window.orderBy(*order_by)
+    """Number the rows of each series from 1 in ``order_by`` order (unique within a series).
+
+    With ``by`` each series is one window partition (for many short series; see
+    :func:`sequence_within` for long ones).  Without it the whole table is one series and
+    is numbered by a range-partitioned sort, never in a single task.
+    """
+    if not by:
+        from scorekit.operators.ranking import global_rank
+
+        return global_rank(df, [F.col(c) for c in order_by], out)
+    w = Window.partitionBy(*by).orderBy(*order_by)
     return df.withColumn(out, F.row_number().over(w).cast("long"))
 
 
@@ -66,9 +75,20 @@ def score_by_epoch(df: DataFrame, epoch: str, score: str, by: Sequence[str],
     return df.groupBy(*by).agg(F.map_from_entries(entries).alias(out))
 
 
-def learning_curve(df: DataFrame, epoch: str, score: str, by: Sequence[str],
+def learning_curve(df: DataFrame, epoch: str, score: str, by: Sequence[str] = (),
                    out: str = "gain") -> DataFrame:
-    """Each point with its rise from the previous point of the series; NULL for the first."""
+    """Each point with its rise from the previous point of the series; NULL for the first.
+
+    Without ``by`` the table is one series: points are numbered by a range-partitioned sort
+    and joined to the point one position earlier, so no task holds the whole series.
+    """
+    if not by:
+        from scorekit.operators.ranking import global_rank
+
+        ranked = global_rank(df, [F.col(epoch)], "_pos")
+        prev = ranked.select((F.col("_pos") + 1).alias("_pos"), F.col(score).alias("_prev"))
+        joined = ranked.join(prev, "_pos", "left")
+        return joined.withColumn(out, F.col(score) - F.col("_prev")).drop("_pos", "_prev")
     w = Window.partitionBy(*by).orderBy(epoch)
     return df.withColumn(out, F.col(score) - F.lag(score).over(w))
 

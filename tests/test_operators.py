@@ -544,3 +544,13 @@ def test_lenient_operators_give_the_same_answers_with_ansi_on_and_off(spark, ans
         assert col_values(flat, "n") == [0.0, 0.0, None]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_single_series_operators_match_their_windowed_form(spark):
+    rows = [("s", (i * 37) % 101, float((i * 13) % 17) / 17) for i in range(101)]
+    df = spark.createDataFrame(rows, "series string, epoch bigint, score double").repartition(5)
+    alone = {r["epoch"]: r["n"] for r in series.number_epochs(df, ["epoch"], out="n").collect()}
+    assert alone == {e: e + 1 for e in range(101)}
+    one = {r["epoch"]: r["gain"] for r in series.learning_curve(df, "epoch", "score").collect()}
+    grouped = {r["epoch"]: r["gain"] for r in series.learning_curve(df, "epoch", "score", ["series"]).collect()}
+    assert one == grouped and one[0] is None
