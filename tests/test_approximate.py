@@ -90,3 +90,17 @@ def test_forecast_beats_the_last_early_score_on_held_out_epochs(spark, test_data
     forecast_error = sum(r["abs_error"] for r in held_out) / len(held_out)
     naive_error = sum(abs(r["early_best"] - r["actual_best"]) for r in held_out) / len(held_out)
     assert forecast_error < naive_error
+
+
+def test_describe_sketch_quartiles_are_within_their_rank_error(spark, test_data_dir):
+    data_dir = f"{test_data_dir}/sf0.01"
+    got = {r["column_name"]: r for r in evaluation.describe(spark, data_dir, approx=True).collect()}
+    exact = {r["column_name"]: r for r in evaluation.describe(spark, data_dir).collect()}
+    for col in ("latency_ms", "checkpoint_epoch", "n_examples"):
+        _, rows = duck_rows(data_dir, f"SELECT list({col}::DOUBLE ORDER BY {col}) FROM eval_runs WHERE {col} IS NOT NULL")
+        values = list(rows[0][0])
+        slack = max(1, math.ceil(0.01 * len(values)))
+        for q, name in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75")):
+            assert _ranks_ok(got[col][name], values, q, slack), (col, name)
+        for name in ("count", "mean", "std", "min", "max"):
+            assert got[col][name] == pytest.approx(exact[col][name])
