@@ -80,3 +80,35 @@ def test_reads_after_compaction_use_the_snapshot_and_newer_batches(spark, tmp_pa
     ingest.compact(spark, store)
     assert rows_of(ingest.read_current(spark, store)) == rows_of(ingest.read_current(spark, full))
     assert {r[0] for r in ingest.read_current(spark, store).collect()} == {1, 3, 4}
+
+
+def test_jobs_write_their_side_outputs(spark, small_dir, tmp_path):
+    from scorekit.plans import evaluation, matrices, metrics
+
+    base = str(tmp_path)
+    flagged = evaluation.experiment_analysis(spark, small_dir, f"{base}/ea")
+    n_current = flagged.count()
+    assert {r["column_name"] for r in spark.read.parquet(f"{base}/ea/profile").collect()} == {
+        "accuracy", "latency_ms", "checkpoint_epoch"}
+    assert spark.read.parquet(f"{base}/ea/missing").count() == 11
+    board = spark.read.parquet(f"{base}/ea/leaderboard")
+    assert board.count() == flagged.where("pass").count() and board.agg({"rank": "max"}).first()[0] == board.count()
+
+    cells = matrices.matrix_centering_report(spark, small_dir, f"{base}/mc")
+    shapes = spark.read.parquet(f"{base}/mc/shapes").collect()
+    assert all(r["t_rows"] == r["n_cols"] and r["t_cols"] == r["n_rows"] for r in shapes)
+    rejected = spark.read.parquet(f"{base}/mc/rejected")
+    assert rejected.count() == sum(r["n_ragged"] + r["n_null"] for r in shapes)
+    assert cells.select("row_id").distinct().count() == sum(r["n_rows"] for r in shapes)
+
+    points = curves.accuracy_curve_report(spark, small_dir, f"{base}/ac")
+    assert spark.read.parquet(f"{base}/ac/plateaus").count() == points.select("train_id").distinct().count()
+
+    parsed = metrics.parse_float(spark, small_dir, f"{base}/pf")
+    quarantine = spark.read.parquet(f"{base}/pf")
+    assert quarantine.where("value_text IS NULL").count() == 0
+    total = read_table(spark, small_dir, "metric_text").where("metric IN ('accuracy', 'f1')").count()
+    assert parsed.count() + quarantine.count() == total
+
+    decisions = evaluation.release_decisions(spark, small_dir, f"{base}/rd")
+    assert decisions.count() == n_current == spark.read.parquet(f"{base}/rd").count()
