@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorekit.llm.license_templates import TEMPLATES
+from scorekit.llm.store import constant
 
 _SLOTS = 4096
 
@@ -38,10 +39,7 @@ def scan_licenses(
     """
     known = [(name, sorted(_pairs(text))) for name, text in templates]
     ratio = least / (2 - least)
-    pairs_of = F.array(*[
-        F.struct(F.lit(name).alias("name"), F.array(*map(F.lit, pairs)).alias("pairs"), F.lit(len(pairs)).alias("n"))
-        for name, pairs in known
-    ])
+    pairs_of = constant([{"name": name, "pairs": pairs, "n": len(pairs)} for name, pairs in known], "array<struct<name:string,pairs:array<string>,n:int>>")
     index = _index({p for _, pairs in known for p in pairs})
     smallest, largest = min(len(p) for _, p in known), max(len(p) for _, p in known)
 
@@ -83,4 +81,4 @@ def _index(pairs: set[str]) -> Column:
     slots: list[list[str]] = [[] for _ in range(_SLOTS)]
     for pair in sorted(pairs):
         slots[crc32(pair.encode()) % _SLOTS].append(pair)
-    return F.array(*[F.array(*map(F.lit, slot)).cast("array<string>") for slot in slots])
+    return constant(slots, "array<array<string>>")

@@ -1,14 +1,21 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Intermediate tables in the folder that all executors share, and constants of plans."""
 
 from __future__ import annotations
 
+import json
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scorekit.session import checkpoint_dir
 
 
+def constant(value: list, kind: str) -> Column:
+    """A nested constant of SQL type ``kind``.  Spark reads it once, while it plans."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 class Scratch:
     """Intermediate Parquet tables of one operator call.
 

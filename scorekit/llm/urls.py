@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.llm.store import constant
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 SPAM_WORDS = ("casino", "pills", "porn", "spam", "viagra", "xxx")
@@ -101,13 +103,11 @@ def _counts(pages: DataFrame, tokens: Column, wanted: set[str]) -> dict[str, int
 
 def _index(rules: list[UrlRule], counts: dict[str, int]) -> Column:
     """An array of slots; a rule lies in the slot of its rarest token's checksum."""
-    slots: list[list[Column]] = [[] for _ in rules]
+    slots: list[list[dict]] = [[] for _ in rules]
     for rule in rules:
         key = min(rule.tokens, key=lambda t: (counts.get(t, 0), t))
-        entry = {"token": key, "name": rule.name, "pattern": rule.pattern, "verdict": rule.verdict, "rank": rule.rank}
-        slots[crc32(key.encode()) % len(rules)].append(F.struct(*[F.lit(v).alias(k) for k, v in entry.items()]))
-    kind = "array<struct<token:string,name:string,pattern:string,verdict:string,rank:int>>"
-    return F.array(*[F.array(*slot).cast(kind) for slot in slots])
+        slots[crc32(key.encode()) % len(rules)].append({"token": key, **asdict(rule)})
+    return constant(slots, "array<array<struct<token:string,name:string,pattern:string,verdict:string,rank:int>>>")
 
 
 def _slot(index: Column, token: Column, size: int) -> Column:
