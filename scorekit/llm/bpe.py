@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+_CONTROL = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _WORDS_KEPT = 400_000
+_NONE = np.empty(0, dtype=np.int32)
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -28,12 +30,11 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = WordCoder(tokenizer_file)
-        none = np.empty(0, dtype=np.int32)
         for batch in batches:
-            ids = [np.concatenate([none, *words]) for words in coder.encode(batch.column("text").to_pylist())]
+            ids = coder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             for a, b in _slices(ends):
-                part = pa.array(np.concatenate([none, *ids[a:b]]), type=pa.int32())
+                part = pa.array(np.concatenate([_NONE, *ids[a:b]]), type=pa.int32())
                 lists = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], type=pa.int32()), part)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], lists], ["doc_id", "ids"])
 
@@ -73,13 +74,15 @@ class WordCoder:
         self._pairs = PairIndex(spec["model"])
         self._known: dict[str, np.ndarray] = {}
 
-    def encode(self, texts: list[str]) -> list[list[np.ndarray]]:
-        """For each text, the ids of its words in order."""
-        split = [t.split() if not re.search("[\x1c-\x1f]", t) else [w for w in _SPACE.split(t) if w] for t in texts]
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if len(self._known) > _WORDS_KEPT:  # they are encoded again when they return
             self._known.clear()
-        self._learn([w for w in {w for words in split for w in words} if w not in self._known])
-        return [[self._known[w] for w in words] for words in split]
+        new: set[str] = set()
+        for text in texts:
+            new.update(w for w in _split(text) if w not in self._known)
+        self._learn(list(new))
+        return [np.concatenate([_NONE, *map(self._known.__getitem__, _split(t))]) for t in texts]
 
     def _learn(self, words: list[str]) -> None:
         parts = [self._parts(w) for w in words]
@@ -87,7 +90,7 @@ class WordCoder:
         ids = dict(zip(units, self._pairs.encode(units), strict=True))
         for word, part in zip(words, parts, strict=True):
             found = [ids[u] if isinstance(u, str) else np.array([u], dtype=np.int32) for u in part]
-            self._known[word] = found[0] if len(found) == 1 else np.concatenate([np.empty(0, dtype=np.int32), *found])
+            self._known[word] = found[0] if len(found) == 1 else np.concatenate([_NONE, *found])
 
     def _parts(self, word: str) -> list[str | int]:
         """Units that merges stay within, in the tokenizer's byte alphabet; ids of special tokens."""
@@ -190,6 +193,11 @@ def _leftmost(at: np.ndarray, after: np.ndarray) -> np.ndarray:
     return np.array(chosen, dtype=at.dtype)
 
 
+def _split(text: str) -> list[str]:
+    """Words between white space, to which the control characters 1C to 1F don't belong."""
+    return [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split()
+
+
 def _slices(ends: np.ndarray, most: int = 4_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``most`` ids each, or one row."""
     a = 0

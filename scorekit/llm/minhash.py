@@ -25,7 +25,11 @@ minima with a chance below 1 in 10 million."""
 BLOCK = 192
 """Texts on each side of one comparison task's unit of work."""
 
-_SIGNATURE = "doc_id long, n_shingles long, set_id binary, minima binary, bands array<long>"
+FAR = 50
+"""Of one bit per minimum, those of truly similar texts differ in more than this many of 200
+with a chance below 1 in a million (25 are expected at similarity 0.75)."""
+
+_SIGNATURE = "doc_id long, n_shingles long, set_id binary, minima binary, bits array<long>, bands array<long>"
 
 
 def near_duplicates(
@@ -48,7 +52,8 @@ def near_duplicates(
     2. Classes that agree on a band meet in its bucket.  Each member is compared with the
        bucket's smallest id by signature, which costs one row per member, not per pair.
     3. Members of a bucket that are still in different clusters are compared pairwise by
-       signature, so no similar pair is lost because both differ from the smallest.
+       signature, so no similar pair is lost because both differ from the smallest.  Most of
+       these pairs are ruled out by a few bits while they are joined.
     4. Clusters are cut into blocks of bounded size.  Each pair of blocks is one unit of
        work, which compares full shingle sets and returns the links it needs to connect
        its members, at most one per member.
@@ -60,8 +65,8 @@ def near_duplicates(
     classes = (
         signed.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min_by(F.struct("minima", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("first_id"))
-        .select("set_id", "first_id", "s.minima", "s.bands")
+        .agg(F.min_by(F.struct("minima", "bits", "bands"), "doc_id").alias("s"), F.min("doc_id").alias("first_id"))
+        .select("set_id", "first_id", "s.*")
     )
     classes = scratch.write(classes)
 
@@ -82,19 +87,20 @@ def near_duplicates(
         "bucket", "first_id", F.coalesce("component", "first_id").alias("cluster")
     )
     spread = placed.groupBy("bucket").agg(F.min("cluster").alias("lo"), F.max("cluster").alias("hi")).where("lo < hi")
-    split = scratch.write(placed.join(spread.select("bucket"), "bucket", "left_semi"))
-    other = split.select("bucket", F.col("first_id").alias("b"), F.col("cluster").alias("cluster_b"))
+    split = placed.join(spread.select("bucket"), "bucket", "left_semi").join(classes.select("first_id", "bits"), "first_id")
+    split = scratch.write(split)
+    other = split.select("bucket", F.col("first_id").alias("b"), F.col("cluster").alias("cluster_b"), F.col("bits").alias("bits_b"))
+    differ = " + ".join(f"bit_count(bits[{k}] ^ bits_b[{k}])" for k in range(4))
     crossing = (
-        split.join(other, "bucket").where("cluster < cluster_b")
+        split.join(other, "bucket").where(f"cluster < cluster_b and {differ} <= {FAR}")
         .select(F.least("first_id", "b").alias("a"), F.greatest("first_id", "b").alias("b"))
         .distinct()
     )
     crossing = _alike(crossing, minima)
 
     units = scratch.write(_units(clusters, crossing))
-    wanted = texts.join(units.select("doc_id").distinct(), "doc_id", "left_semi")
     links = (
-        units.join(wanted, "doc_id")
+        texts.join(units.hint("shuffle_hash"), "doc_id")
         .repartition("unit")
         .sortWithinPartitions("unit")
         .mapInPandas(_confirmer(percent, size), "a long, b long")
@@ -124,7 +130,7 @@ def _signer(size: int):
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 shingles = shingle_set(text, size)
                 if not len(shingles):
-                    rows.append((doc_id, 0, b"", b"", []))
+                    rows.append((doc_id, 0, b"", b"", [], []))
                     continue
                 least = np.full(BANDS * ROWS, 2**64 - 1, dtype=np.uint64)
                 for at in range(0, len(shingles), 2048):
@@ -137,9 +143,11 @@ def _signer(size: int):
                     key ^= key >> np.uint64(31)
                 rows.append((
                     doc_id, len(shingles), xxhash.xxh3_128_digest(shingles.tobytes()),
-                    (least >> np.uint64(48)).astype(np.uint16).tobytes(), key.view(np.int64),
+                    (least >> np.uint64(24)).astype(np.uint16).tobytes(),
+                    np.packbits(np.pad((least >> np.uint64(40) & np.uint64(1)).astype(bool), (0, 256 - len(least)))).view(np.int64),
+                    key.view(np.int64),
                 ))
-            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "minima", "bands"])
+            out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_id", "minima", "bits", "bands"])
             yield out.astype({"doc_id": "Int64"})
 
     return sign

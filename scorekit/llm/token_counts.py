@@ -33,11 +33,7 @@ def count_tokens(
         model = SentencePieceProcessor(model_file=model_file)
         for batch in batches:
             texts = batch["text"].tolist()
-            short = [t if len(t) <= CHUNK else "" for t in texts]
-            counts = [len(ids) for ids in model.encode(short, num_threads=1)]
-            for k, text in enumerate(texts):
-                if len(text) > CHUNK:
-                    counts[k] = chunked_count(model, text)
+            counts = [len(model.encode(t)) if len(t) <= CHUNK else chunked_count(model, t) for t in texts]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": counts})
 
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
