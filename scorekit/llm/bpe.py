@@ -5,7 +5,9 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import sys
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +31,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = WordCoder(tokenizer_file)
+        coder = word_coder(tokenizer_file)
         for batch in batches:
             ids = coder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
@@ -52,16 +54,23 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         table = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
         for batch in batches:
-            lists = batch.column("ids")
-            flat, ends = lists.flatten().to_numpy(), lists.offsets.to_numpy()
-            texts = pa.array([" ".join(table[flat[a:b]]) for a, b in zip(ends[:-1] - ends[0], ends[1:] - ends[0], strict=True)], type=pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "decoded"])
+            flat, ends = batch.column("ids").flatten().to_numpy(), batch.column("ids").offsets.to_numpy()
+            ends = ends - ends[0]
+            for a, b in _slices(ends):
+                texts = [" ".join(table[flat[i:j]]) for i, j in zip(ends[a:b], ends[a + 1 : b + 1], strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch[a:b].columns, pa.array(texts, type=pa.string())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, schema)
 
 
+@lru_cache(maxsize=1)
+def word_coder(tokenizer_file: str) -> WordCoder:
+    """The coder of this Python process, which outlives the task that made it."""
+    return WordCoder(tokenizer_file)
+
+
 class WordCoder:
-    """Encodes lists of texts, remembering the ids of words it has seen."""
+    """Encodes lists of texts, remembering the ids of words it has seen as bytes."""
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
@@ -72,7 +81,7 @@ class WordCoder:
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_at = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")") if self._special else None
         self._pairs = PairIndex(spec["model"])
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
@@ -82,15 +91,13 @@ class WordCoder:
         for text in texts:
             new.update(w for w in _split(text) if w not in self._known)
         self._learn(list(new))
-        return [np.concatenate([_NONE, *map(self._known.__getitem__, _split(t))]) for t in texts]
+        return [np.frombuffer(b"".join(map(self._known.__getitem__, _split(t))), dtype=np.int32) for t in texts]
 
     def _learn(self, words: list[str]) -> None:
-        parts = [self._parts(w) for w in words]
-        units = list({u for p in parts for u in p if isinstance(u, str)})
+        units = list({u for w in words for u in self._parts(w) if isinstance(u, str)})
         ids = dict(zip(units, self._pairs.encode(units), strict=True))
-        for word, part in zip(words, parts, strict=True):
-            found = [ids[u] if isinstance(u, str) else np.array([u], dtype=np.int32) for u in part]
-            self._known[word] = found[0] if len(found) == 1 else np.concatenate([_NONE, *found])
+        for word in words:
+            self._known[word] = b"".join(ids[u] if isinstance(u, str) else u.to_bytes(4, sys.byteorder) for u in self._parts(word))
 
     def _parts(self, word: str) -> list[str | int]:
         """Units that merges stay within, in the tokenizer's byte alphabet; ids of special tokens."""
@@ -132,7 +139,8 @@ class PairIndex:
         at = np.minimum(np.searchsorted(self._keys, key), len(self._keys) - 1)
         return np.where(self._keys[at] == key, self._order[at], -1)
 
-    def encode(self, words: list[str]) -> list[np.ndarray]:
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of each word, 32 bits each."""
         if not words:
             return []
         ends = np.cumsum([len(w) for w in words])
@@ -178,8 +186,9 @@ class PairIndex:
             previous = before[at]
             file(np.concatenate([previous[previous >= 0], at[inner]]))
         alive = symbol >= 0
-        kept = np.cumsum(alive)[ends - 1]
-        return np.split(symbol[alive].astype(np.int32), kept[:-1])
+        kept = [0, *(4 * np.cumsum(alive)[ends - 1]).tolist()]
+        ids = symbol[alive].astype(np.int32).tobytes()
+        return [ids[a:b] for a, b in zip(kept[:-1], kept[1:], strict=True)]
 
 
 def _leftmost(at: np.ndarray, after: np.ndarray) -> np.ndarray:
@@ -198,7 +207,7 @@ def _split(text: str) -> list[str]:
     return [w for w in _SPACE.split(text) if w] if _CONTROL.search(text) else text.split()
 
 
-def _slices(ends: np.ndarray, most: int = 4_000_000) -> Iterator[tuple[int, int]]:
+def _slices(ends: np.ndarray, most: int = 1_000_000) -> Iterator[tuple[int, int]]:
     """Ranges of rows with about ``most`` ids each, or one row."""
     a = 0
     while a < len(ends) - 1:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import re
+from array import array
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +22,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 """White space with the word after it.  A byte-level tokenizer never joins across the start
 of white space, so the ids of a text are those of its pieces."""
 
-_PIECES_KEPT = 400_000
+_PIECES_KEPT = 700_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -94,13 +97,44 @@ def read_token_ids(
     return blocks.join(placed, ["shard", "block"]).mapInPandas(unpack, f"doc_id long, start long, n_tokens long, {column}")
 
 
-def _packer(tokenizer_file: str, end_id: int):
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class PieceCoder:
+    """Encodes texts piece by piece, remembering the ids of pieces it has seen as bytes."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        width = max(int(max(tokenizer.get_vocab().values())).bit_length(), int(end_id).bit_length(), 1)
-        known: dict[str, np.ndarray] = {}
+        self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.largest = max(self._tokenizer.get_vocab().values())
+        self._known: dict[str, bytes] = {}
+
+    def learn(self, texts: Iterable[str]) -> None:
+        """Encode the pieces of the texts that aren't known yet; ``encode`` needs them."""
+        if len(self._known) > _PIECES_KEPT:  # they are encoded again when they return
+            self._known.clear()
+        new: set[str] = set()
+        for text in texts:
+            new.update(p for p in _PIECE.findall(text) if p not in self._known)
+        pieces = list(new)
+        for k in range(0, len(pieces), 10_000):
+            some = pieces[k : k + 10_000]
+            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._known.update(zip(some, (array("I", e.ids).tobytes() for e in encoded), strict=True))
+
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self._known.__getitem__, _PIECE.findall(text))), dtype=np.uint32)
+
+
+@lru_cache(maxsize=1)
+def piece_coder(tokenizer_file: str) -> PieceCoder:
+    """The coder of this Python process, which outlives the task that made it."""
+    return PieceCoder(tokenizer_file)
+
+
+def _packer(tokenizer_file: str, end_id: int):
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        coder = piece_coder(tokenizer_file)
+        width = max(coder.largest.bit_length(), int(end_id).bit_length(), 1)
         end, block, count = np.array([end_id], dtype=np.uint32), 0, 0
         doc_ids: list = []
         held: list[np.ndarray] = []
@@ -111,15 +145,9 @@ def _packer(tokenizer_file: str, end_id: int):
             return pd.DataFrame([(shard, block, width, count, doc_ids, ends, pack_ids(np.concatenate(held), width))], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
         for batch in batches:
+            coder.learn(batch["text"])
             for doc_id, text, shard in zip(batch["doc_id"], batch["text"], batch["shard"], strict=True):
-                pieces = _PIECE.findall(text)
-                new = list({p for p in pieces if p not in known})
-                if new:
-                    if len(known) > _PIECES_KEPT:  # they are encoded again when they return
-                        known.clear()
-                        new = list(set(pieces))
-                    known.update(zip(new, (np.array(e.ids, dtype=np.uint32) for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-                ids = np.concatenate([*map(known.__getitem__, pieces), end])
+                ids = np.concatenate([coder.encode(text), end])
                 held.append(ids)
                 count += len(ids)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
