@@ -55,7 +55,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", limit: int = 20_000, fairness: float = 10.0
+    docs: DataFrame, labels: DataFrame, learn: Column, label: str = "toxic", limit: int = 8_000, fairness: float = 10.0
 ) -> ToxicityModel:
     """Fit a classifier on at most ``limit`` labelled documents for which ``learn`` holds.
 
