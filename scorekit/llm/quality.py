@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm.labelled import labelled_sample
+from scorekit.llm.labelled import fit_labelled
 from scorekit.llm.words import plain_words, word_hashes
 
 WORD_SLOTS, BINS = 1 << 14, 8
@@ -79,9 +79,10 @@ def train_quality(docs: DataFrame, labels: DataFrame, learn: Column, label: str
 
     Without labels of both kinds every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, label, learn, limit, features, "slots array<int>, counts array<float>, measures array<float>")
-    texts = [tuple(map(np.asarray, t)) for t in zip(sample["slots"], sample["counts"], sample["measures"], strict=True)]
-    return fit_quality(texts, sample["y"].to_numpy(dtype=np.float64))
+    fit = lambda sample: fit_quality(
+        [tuple(map(np.asarray, t)) for t in zip(sample["slots"], sample["counts"], sample["measures"], strict=True)], sample["y"].to_numpy(dtype=np.float64)
+    )
+    return fit_labelled(docs, labels, label, learn, limit, features, "slots array<int>, counts array<float>, measures array<float>", fit)
 
 
 def fit_quality(texts: list[tuple], y: np.ndarray, factors: int = 6, steps: int = 450, batch: int = 128, step: float = 0.02) -> QualityModel:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorekit.llm.labelled import labelled_sample
+from scorekit.llm.labelled import fit_labelled
 from scorekit.llm.words import plain_words, word_hashes
 
 IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
@@ -61,8 +61,9 @@ def train_toxicity(
 
     Without labels of both kinds every text scores 0.5.
     """
-    sample = labelled_sample(docs, labels, label, learn, limit, lambda t: (np.unique(word_hashes(plain_words(t))).view(np.int64),), "words array<long>")
-    return fit_toxicity([np.asarray(w, dtype=np.int64).view(np.uint64) for w in sample["words"]], sample["y"].to_numpy(), fairness)
+    featurise = lambda text: (np.unique(word_hashes(plain_words(text))).view(np.int64),)
+    fit = lambda sample: fit_toxicity([np.asarray(w, dtype=np.int64).view(np.uint64) for w in sample["words"]], sample["y"].to_numpy(dtype=np.float64), fairness)
+    return fit_labelled(docs, labels, label, learn, limit, featurise, "words array<long>", fit)
 
 
 def fit_toxicity(texts: list[np.ndarray], y: np.ndarray, fairness: float = 10.0, rounds: int = 400) -> ToxicityModel:
