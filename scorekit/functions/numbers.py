@@ -15,10 +15,13 @@ from pyspark.sql import types as T
 
 # ASCII white space accepted around a number: space, tab, LF, VT, FF, CR.
 _WS = r"[ \t\n\x0B\f\r]"
-_DIGITS = r"[0-9](?:_?[0-9])*"
+# Single underscores may stand between digits.  They are checked and removed first: a pattern
+# that repeats a group would recurse for every digit and overflow the stack on long text.
+_MISPLACED = r"(^|[^0-9])_|_([^0-9]|\z)"
+_DIGITS = r"[0-9]+"
 _DECIMAL = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})(?:[eE][+-]?{_DIGITS})?"
 
-#: Full-text pattern of a number (Java regex; ``\z`` so a trailing line break is not special).
+#: Full-text pattern of a number without underscores (Java regex; ``\z`` so a trailing line break is not special).
 NUMBER_PATTERN = rf"^{_WS}*[+-]?(?:{_DECIMAL}|(?i:inf(?:inity)?|nan)){_WS}*\z"
 #: Full-text pattern of a 64-bit integer's syntax (range is checked by the cast).
 INTEGER_PATTERN = rf"^{_WS}*[+-]?{_DIGITS}{_WS}*\z"
@@ -32,9 +35,13 @@ def _core(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(text, rf"^{_WS}+|{_WS}+\z", ""), "_", "")
 
 
+def _matches(text: Column, pattern: str) -> Column:
+    return ~text.rlike(_MISPLACED) & F.replace(text, F.lit("_"), F.lit("")).rlike(pattern)
+
+
 def is_number(text: Column) -> Column:
     """True when the text is a number, false otherwise; NULL for NULL text."""
-    return text.rlike(NUMBER_PATTERN)
+    return _matches(text, NUMBER_PATTERN)
 
 
 def number_value(text: Column) -> Column:
@@ -56,12 +63,12 @@ def to_float(text: Column, default: float = 0.0) -> Column:
 
 def is_integer(text: Column) -> Column:
     """True when the text is a whole number that fits in 64 bits."""
-    return text.rlike(INTEGER_PATTERN) & _core(text).try_cast("long").isNotNull()
+    return _matches(text, INTEGER_PATTERN) & _core(text).try_cast("long").isNotNull()
 
 
 def integer_value(text: Column) -> Column:
     """The 64-bit integer of integer text; NULL otherwise."""
-    return F.when(text.rlike(INTEGER_PATTERN), _core(text).try_cast("long"))
+    return F.when(_matches(text, INTEGER_PATTERN), _core(text).try_cast("long"))
 
 
 def strict_double(text: Column) -> Column:

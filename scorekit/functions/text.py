@@ -37,10 +37,10 @@ def format_percent(x: Column, digits: int = 0, sign_space: bool = False) -> Colu
 
     Digits are rounded from the exact binary value of ``x * 100``, ties to even; no
     thousands separators.  ``sign_space`` puts one space before a non-negative number.
-    NULL and NaN give NULL.
+    NULL and NaN give NULL, infinity gives ``inf%``.
     """
     p = x.cast("double") * F.lit(100.0)
-    body = F.translate(F.format_number(p, digits), ",", "")
+    body = F.replace(F.translate(F.format_number(p, digits), ",", ""), F.lit("\u221e"), F.lit("inf"))
     if sign_space:
         # The sign is read from the text, so negative zero keeps its '-' and gets no space.
         body = F.when(body.startswith("-"), body).otherwise(F.concat(F.lit(" "), body))

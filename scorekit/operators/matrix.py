@@ -99,9 +99,10 @@ def center_columns(rows: DataFrame, suite: str = "suite", vals: str = "vals", ou
     The rows must form rectangular matrices (see :func:`kept_rows`): a row whose length
     differs from its suite's number of columns fails the job instead of being padded.
     """
-    joined = join_small(rows, mean_vectors(rows, suite, vals), on=suite, how="inner", small_is_derived=True)
-    centered = F.zip_with(F.col(vals), F.col("_means"), lambda v, m: v.cast("double") - m)
-    ragged = F.size(vals) != F.size("_means")
+    joined = join_small(rows, mean_vectors(rows, suite, vals), on=suite, how="left", small_is_derived=True)
+    means = F.coalesce("_means", F.array().cast("array<double>"))  # a suite without columns has none
+    centered = F.zip_with(F.col(vals), means, lambda v, m: v.cast("double") - m)
+    ragged = F.size(vals) != F.size(means)
     checked = F.when(ragged, F.raise_error(F.concat(F.lit("ragged matrix row in suite "), F.col(suite)))
                      .cast("array<double>")).otherwise(centered)
     return joined.withColumn(out, checked).drop("_means")

@@ -57,6 +57,20 @@ def quantiles(c: Column, probs: Sequence[float], approx: bool = False, accuracy:
     return F.percentile(c.cast("double"), F.array(*[F.lit(p) for p in probs]))
 
 
+def value_counts(df: DataFrame, value: Column, by: Sequence[str] = ()) -> DataFrame:
+    """Rows per group and distinct value: the ``by`` columns, ``value`` and ``n``.
+
+    Exact quantiles need all values of a group in one place.  Counting first spreads that
+    work over all tasks, and leaves one row per distinct value for :func:`counted_quantiles`.
+    """
+    return df.groupBy(*by, value.alias("value")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def counted_quantiles(probs: Sequence[float]) -> Column:
+    """Interpolated quantiles over the rows of :func:`value_counts`, as an array."""
+    return F.percentile(F.col("value").cast("double"), F.array(*[F.lit(p) for p in probs]), F.col("n"))
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.NumericType)]
@@ -66,7 +80,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
     """Per numeric column: count, mean, sample std, min, interpolated quartiles, max.
 
     One row per column (``column_name``); statistics are doubles.  ``approx`` swaps the
-    exact quartiles (which hold each distinct value of a column in memory) for a sketch.
+    exact quartiles, for which values are counted in a second pass, for a sketch.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
     aggs = []
@@ -74,19 +88,27 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
         c = _clean(df, name).cast("double")
         aggs += [
             F.count(c).alias(f"n{i}"), F.avg(c).alias(f"mean{i}"), F.stddev_samp(c).alias(f"std{i}"),
-            F.min(c).alias(f"min{i}"), quantiles(c, QUARTILES, approx).alias(f"q{i}"), F.max(c).alias(f"max{i}"),
+            F.min(c).alias(f"min{i}"), F.max(c).alias(f"max{i}"),
         ]
+        if approx:
+            aggs.append(quantiles(c, QUARTILES, approx=True).alias(f"q{i}"))
     wide = df.agg(*aggs)
     rows = F.array(*[
         F.struct(
             F.lit(name).alias("column_name"), F.col(f"n{i}").alias("count"), F.col(f"mean{i}").alias("mean"),
             F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-            F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-            F.col(f"max{i}").alias("max"),
+            F.col(f"max{i}").alias("max"), (F.col(f"q{i}") if approx else F.lit(None)).alias("q"),
         )
         for i, name in enumerate(cols)
     ])
-    return wide.select(F.inline(rows))
+    stats = wide.select(F.inline(rows))
+    if not approx:
+        values = df.select(F.inline(F.array(*[
+            F.struct(F.lit(name).alias("column_name"), _clean(df, name).cast("double").alias("x")) for name in cols
+        ]))).where(F.col("x").isNotNull())
+        quartiles = value_counts(values, F.col("x"), ["column_name"]).groupBy("column_name").agg(counted_quantiles(QUARTILES).alias("q"))
+        stats = stats.drop("q").join(quartiles, "column_name", "left")
+    return stats.select("column_name", "count", "mean", "std", "min", *[F.col("q")[k].alias(q) for k, q in enumerate(("q25", "q50", "q75"))], "max")
 
 
 def _missing(df: DataFrame, name: str) -> Column:

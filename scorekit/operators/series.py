@@ -9,6 +9,8 @@ time buckets, numbers rows inside a bucket, and adds the row counts of earlier b
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,8 +43,11 @@ def sequence_within(df: DataFrame, by: Sequence[str], ts: str, ties: Sequence[st
     offset_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")]
     if running_max:
         offset_cols.append(F.max("_bmax").over(before).alias("_prior_max"))
-    offsets = per_bucket.select(*by, "_bucket", *offset_cols)
-    joined = keyed.join(offsets, on=[*by, "_bucket"])
+    keys = [*by, "_bucket"]
+    offsets = per_bucket.select(*keys, *offset_cols).withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    # Rows with a NULL key or time are a group of their own and keep their place in the order.
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
+    joined = keyed.join(offsets, same).drop(*[f"_of_{k}" for k in keys])
     w = Window.partitionBy(*by, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in ties])
     out = joined.withColumn(seq, (F.row_number().over(w) + F.col("_offset")).cast("long"))
     if running_max:

@@ -162,19 +162,25 @@ def daily_task_summary(spark: SparkSession, data_dir: str, threshold: float = 0.
 def model_accuracy_profile(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """Per model with a valid accuracy: n, mean, sample std, min, interpolated quartiles, max."""
     cur = clean_current_runs(runs(spark, data_dir)).where(_acc().isNotNull())
-    q = profile.quantiles(_acc(), profile.QUARTILES, approx)
-    return cur.groupBy("model_id").agg(
+    stats = [
         F.count(_acc()).alias("n"), F.avg(_acc()).alias("mean"), F.stddev_samp(_acc()).alias("std"),
-        F.min(_acc()).alias("min"), q.alias("_q"), F.max(_acc()).alias("max"),
-    ).select("model_id", "n", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+        F.min(_acc()).alias("min"), F.max(_acc()).alias("max"),
+    ]
+    if approx:
+        rows = cur.groupBy("model_id").agg(*stats, profile.quantiles(_acc(), profile.QUARTILES, approx=True).alias("_q"))
+    else:
+        counts = profile.value_counts(cur, _acc(), ["model_id"])
+        quartiles = counts.groupBy("model_id").agg(profile.counted_quantiles(profile.QUARTILES).alias("_q"))
+        rows = cur.groupBy("model_id").agg(*stats).join(quartiles, "model_id")
+    return rows.select("model_id", "n", "mean", "std", "min", F.col("_q")[0].alias("q25"),
              F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
 
 
 def latency_percentiles_by_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact interpolated p50, p90 and p99 of non-negative latency per task key."""
     cur = _task_keyed(clean_current_runs(runs(spark, data_dir), latency=True)).where(_lat().isNotNull())
-    q = profile.quantiles(_lat(), (0.5, 0.9, 0.99))
-    return cur.groupBy("task_key").agg(F.count(_lat()).alias("n"), q.alias("_q"), F.max(_lat()).alias("max")).select(
+    counts, q = profile.value_counts(cur, _lat(), ["task_key"]), profile.counted_quantiles((0.5, 0.9, 0.99))
+    return counts.groupBy("task_key").agg(F.sum("n").alias("n"), q.alias("_q"), F.max("value").alias("max")).select(
         "task_key", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"), "max")
 
 
@@ -207,9 +213,9 @@ def approx_distinct_models_per_task(spark: SparkSession, data_dir: str, rsd: flo
 
 def leaderboard(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
     """Current runs with accuracy >= 0.8, best first, ties by run_id, ranked 1..n."""
-    cur = current_runs(runs(spark, data_dir))
-    ranked = ranking.leaderboard(cur, "accuracy", ["run_id"], threshold)
-    return ranked.select("rank", "run_id", "model_id", "task", "checkpoint_epoch", "accuracy", "latency_ms", "ts")
+    shown = ["run_id", "model_id", "task", "checkpoint_epoch", "accuracy", "latency_ms", "ts"]
+    cur = current_runs(runs(spark, data_dir)).select(shown)  # the ranked rows are written once
+    return ranking.leaderboard(cur, "accuracy", ["run_id"], threshold).select("rank", *shown)
 
 
 def task_leaderboard_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -456,7 +462,8 @@ def latency_outliers(spark: SparkSession, data_dir: str, q: float = 0.99) -> Dat
     latency counts as missing), with that quantile.  The per-task quantiles are one
     aggregate, joined back behind a size check."""
     cur = _task_keyed(clean_current_runs(runs(spark, data_dir), latency=True)).where(_lat().isNotNull())
-    limits = cur.groupBy("task_key").agg(profile.quantiles(_lat(), (q,))[0].alias("limit"))
+    counts = profile.value_counts(cur, _lat(), ["task_key"])
+    limits = counts.groupBy("task_key").agg(profile.counted_quantiles((q,))[0].alias("limit"))
     joined = join_small(cur, limits, "task_key", "inner", small_is_derived=True, null_safe=True)
     return joined.where(_lat() > F.col("limit")).select(
         "run_id", "task_key", "model_id", "latency_ms", F.col("limit").alias("p99"))
@@ -474,8 +481,8 @@ def report_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("f.task").alias("task"),
         ((F.unix_micros("first") - F.unix_micros(F.col("f.ts"))) / F.lit(1_000_000)).cast("long").alias("delay_s"))
     keyed = _task_keyed(delays)
-    q = profile.quantiles(F.col("delay_s"), (0.5, 0.9, 0.99))
-    return keyed.groupBy("task_key").agg(F.count(F.lit(1)).alias("n_runs"), q.alias("_q"),
-                                         F.max("delay_s").alias("max_delay_s")).select(
+    counts, q = profile.value_counts(keyed, F.col("delay_s"), ["task_key"]), profile.counted_quantiles((0.5, 0.9, 0.99))
+    return counts.groupBy("task_key").agg(F.sum("n").alias("n_runs"), q.alias("_q"),
+                                          F.max("value").alias("max_delay_s")).select(
         "task_key", "n_runs", F.col("_q")[0].alias("p50_s"), F.col("_q")[1].alias("p90_s"),
         F.col("_q")[2].alias("p99_s"), "max_delay_s")

@@ -29,11 +29,12 @@ def to_float(spark: SparkSession, data_dir: str, default: float = 0.0) -> DataFr
                                                to_float_expr(_text(), default).alias("value"))
 
 
-def _split(df: DataFrame, ok, value, quarantine_dir: str | None, spark: SparkSession, job: str) -> DataFrame:
+def _split(df: DataFrame, ok, value, quarantine_dir: str | None, spark: SparkSession, job: str,
+           reason: str = "not a number") -> DataFrame:
     """Write lines failing ``ok`` to a quarantine folder and return the parsed others."""
     good = ok | _text().isNull()
     bad = df.where(~good).select("line_id", "run_id", "metric", "value_text",
-                                 F.lit("not a number").alias("reason"))
+                                 F.lit(reason).alias("reason"))
     write_table(bad, output_dir(spark, f"{job}_quarantine", quarantine_dir))
     return df.where(good).withColumn("value", value)
 
@@ -48,7 +49,8 @@ def parse_float(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
 def parse_int(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """epochs lines parsed strictly as 64-bit integers; other text goes to quarantine."""
     df = metric_text(spark, data_dir).where(F.col("metric") == "epochs")
-    out = _split(df, is_integer(_text()), integer_value(_text()), quarantine_dir, spark, "parse_int")
+    out = _split(df, is_integer(_text()), integer_value(_text()), quarantine_dir, spark, "parse_int",
+                 "not a 64-bit whole number")
     return out.select("line_id", "run_id", "value")
 
 

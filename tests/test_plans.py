@@ -32,11 +32,27 @@ def test_global_bounds_are_broadcast_not_windowed(spark, small_dir):
         assert "Window" not in plan, job.__name__
 
 
-def test_profiles_are_one_aggregate(spark, small_dir):
+def test_exact_quartiles_count_values_before_they_meet(spark, small_dir):
     plan = executed(evaluation.describe(spark, small_dir))
+    assert "hashpartitioning(column_name" in plan and "percentile(value" in plan
+    assert plan.index("percentile(value") < plan.index("partial_count(1)")
+
+
+def test_approximate_profile_is_one_aggregate(spark, small_dir):
+    plan = executed(evaluation.describe(spark, small_dir, approx=True))
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
 
 
+def test_leaderboard_leaves_long_notes_unread(spark, small_dir, monkeypatch):
+    from scorekit.operators import ranking
+
+    seen = []
+    rank = ranking.leaderboard
+    monkeypatch.setattr(ranking, "leaderboard", lambda df, *a: seen.append(executed(df)) or rank(df, *a))
+    evaluation.leaderboard(spark, small_dir)
+    assert "FileScan" in seen[0] and "notes" not in seen[0]
+
+
 def test_columns_are_pruned_at_the_scan(spark, small_dir):
     plan = executed(evaluation.normalise(spark, small_dir))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
