@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 _ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 _CONTROL = re.compile("[\x1c-\x1f]")
 _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
-_WORDS_KEPT = 400_000
+_WORDS_KEPT = 250_000
+_TEXTS_AT_ONCE = 4_096
 _NONE = np.empty(0, dtype=np.int32)
 
 
@@ -32,7 +33,7 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(tokenizer_file)
-        for batch in batches:
+        for batch in (b[k : k + _TEXTS_AT_ONCE] for b in batches for k in range(0, len(b), _TEXTS_AT_ONCE)):
             ids = coder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             for a, b in _slices(ends):
