@@ -163,20 +163,19 @@ def final_accuracy_forecast(spark: SparkSession, data_dir: str, early_epochs: in
     below the best early score.  With fewer than two early points the forecast is the last
     early score.  ``actual_best`` (the best score over the whole curve) and ``abs_error``
     make the forecast checkable on held-out epochs.  All sums are one aggregate per run.
+    A run without early points has no forecast.
     """
     pts = points(spark, data_dir)
-    early = pts.where(F.col("epoch") <= early_epochs)
-    x, y = F.lit(1.0) / F.col("epoch").cast("double"), F.col("score")
-    fit = early.groupBy("train_id").agg(
-        F.count(F.lit(1)).alias("n_early"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
+    early = F.col("epoch") <= early_epochs
+    x, y = F.when(early, F.lit(1.0) / F.col("epoch").cast("double")), F.when(early, F.col("score"))
+    fit = pts.groupBy("train_id").agg(
+        F.first("model_id").alias("model_id"), F.max("score").alias("actual_best"), F.count(F.lit(1)).alias("n_points"),
+        F.count_if(early).alias("n_early"), F.avg(x).alias("mx"), F.avg(y).alias("my"),
         F.covar_pop(x, y).alias("cxy"), F.var_pop(x).alias("vx"), F.max(y).alias("early_best"),
-        F.max_by(y, "epoch").alias("early_last"))
+        F.max_by(y, F.when(early, F.col("epoch"))).alias("early_last"))
     slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx"))
     limit = F.col("my") - slope * F.col("mx")
     raw = F.when((F.col("n_early") >= 2) & slope.isNotNull(), limit).otherwise(F.col("early_last"))
-    forecast = F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("early_best"), raw))
-    whole = pts.groupBy("train_id").agg(F.first("model_id").alias("model_id"), F.max("score").alias("actual_best"),
-                                        F.count(F.lit(1)).alias("n_points"))
-    out = whole.join(fit.select("train_id", "n_early", "early_best", forecast.alias("forecast")), "train_id")
-    return out.select("train_id", "model_id", "n_points", "n_early", "early_best", "forecast", "actual_best",
+    forecast = F.when(F.col("n_early") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("early_best"), raw)))
+    return fit.withColumn("forecast", forecast).select("train_id", "model_id", "n_points", "n_early", "early_best", "forecast", "actual_best",
                       F.abs(F.col("forecast") - F.col("actual_best")).alias("abs_error"))

@@ -211,7 +211,8 @@ def upsert_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     base = output_dir(spark, "upsert_eval_runs", out_dir)
     raw = read_table(spark, data_dir, "eval_runs")
     arrivals = f"{base}/arrivals"
-    write_table(raw.withColumn("day", _arrival_day()), arrivals, partition_by=["day"])
+    # Rebalancing gives each day a few files of a fair size, not one from every input task.
+    write_table(raw.withColumn("day", _arrival_day()).hint("rebalance", "day"), arrivals, partition_by=["day"])
     landed = spark.read.schema(T.StructType([*EVAL_RUNS.fields, T.StructField("day", T.DateType())])).parquet(arrivals)
     # One value per calendar day with arrivals: a bounded list of batch keys.
     days = sorted(r[0] for r in landed.select("day").distinct().collect())

@@ -1,4 +1,4 @@
-"""Declared schemas of the five evaluation tables.
+"""Declared schemas of the evaluation tables.
 
 Jobs read with these schemas instead of inferring them, and reject files whose own
 schema disagrees, so a changed upstream writer fails loudly instead of producing NULLs.
@@ -64,10 +64,26 @@ SCORE_GRID = T.StructType([
     T.StructField("recorded_at", T.TimestampType()),
 ])
 
+RUN_CHECKPOINTS = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("train_id", T.LongType()),
+    T.StructField("epoch", T.LongType()),
+])
+
+EXAMPLE_RESULTS = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("run_id", T.LongType()),
+    T.StructField("example_id", T.LongType()),
+    T.StructField("true_label", T.StringType()),
+    T.StructField("predicted_label", T.StringType()),
+])
+
 SCHEMAS = {
     "models": MODELS,
     "eval_runs": EVAL_RUNS,
     "epoch_scores": EPOCH_SCORES,
     "metric_text": METRIC_TEXT,
     "score_grid": SCORE_GRID,
+    "run_checkpoints": RUN_CHECKPOINTS,
+    "example_results": EXAMPLE_RESULTS,
 }

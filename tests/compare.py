@@ -15,7 +15,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("models", "eval_runs", "epoch_scores", "metric_text", "score_grid")
+TABLES = ("models", "eval_runs", "epoch_scores", "metric_text", "score_grid", "run_checkpoints", "example_results")
 
 NAN = ("NaN",)
 
