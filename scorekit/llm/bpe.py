@@ -20,6 +20,7 @@ _SPACE = re.compile(r"[^\S\x1c-\x1f]+")
 _WORDS_KEPT = 250_000
 _TEXTS_AT_ONCE = 4_096
 _NONE = np.empty(0, dtype=np.int32)
+_ENCODED = "doc_id long, ids array<int>"
 
 
 def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -30,10 +31,34 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     and split at white space.  Special tokens written in a text are recognised, none are
     added.  NULL and empty texts have no ids.
     """
+    return _texts(docs, id_col, text_col).mapInArrow(_encoder(tokenizer_file), _ENCODED)
 
+
+def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add ``decoded``, the text that the tokenizer gives for each row's ``ids``, special
+    tokens included.  A tokenizer without a decoder gives its tokens with a space between."""
+    schema = encoded.select("doc_id", "ids").schema.add("decoded", "string")
+    return encoded.select("doc_id", "ids").mapInArrow(_decoder(tokenizer_file), schema)
+
+
+def encode_and_decode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``encode_texts`` and ``decode_ids`` in one step: ``doc_id``, ``ids`` and ``decoded``.
+
+    Each task needs one Python process instead of two, and its ids leave that process once.
+    """
+    encode, decode = _encoder(tokenizer_file), _decoder(tokenizer_file)
+    return _texts(docs, id_col, text_col).mapInArrow(lambda batches: decode(encode(batches)), f"{_ENCODED}, decoded string")
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+
+
+def _encoder(tokenizer_file: str):
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = word_coder(tokenizer_file)
         for batch in (b[k : k + _TEXTS_AT_ONCE] for b in batches for k in range(0, len(b), _TEXTS_AT_ONCE)):
+            pa.default_memory_pool().release_unused()  # what earlier batches and tasks left in this process
             ids = coder.encode(batch.column("text").to_pylist())
             ends = np.cumsum([0, *map(len, ids)])
             for a, b in _slices(ends):
@@ -41,19 +66,12 @@ def encode_texts(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
                 lists = pa.ListArray.from_arrays(pa.array(ends[a : b + 1] - ends[a], type=pa.int32()), part)
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[a:b], lists], ["doc_id", "ids"])
 
-    texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add ``decoded``, the text that the tokenizer gives for each row's ``ids``, special
-    tokens included.  A tokenizer without a decoder gives its tokens with a space between."""
-    schema = encoded.select("doc_id", "ids").schema.add("decoded", "string")
-
+def _decoder(tokenizer_file: str):
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spec = _spec(tokenizer_file)
-        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
-        table = np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
+        table = _tokens(tokenizer_file)
         for batch in batches:
             flat, ends = batch.column("ids").flatten().to_numpy(), batch.column("ids").offsets.to_numpy()
             ends = ends - ends[0]
@@ -61,7 +79,15 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
                 texts = [" ".join(table[flat[i:j]]) for i, j in zip(ends[a:b], ends[a + 1 : b + 1], strict=True)]
                 yield pa.RecordBatch.from_arrays([*batch[a:b].columns, pa.array(texts, type=pa.string())], ["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, schema)
+    return decode
+
+
+@lru_cache(maxsize=1)
+def _tokens(tokenizer_file: str) -> np.ndarray:
+    """The text of every token, by its id."""
+    spec = _spec(tokenizer_file)
+    tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+    return np.array([tokens.get(i, "") for i in range(max(tokens) + 1)], dtype=object)
 
 
 @lru_cache(maxsize=1)

@@ -68,7 +68,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def _bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     file = _tokenizer(tokenizer_dir, "word_bpe_49k.json")
-    return bpe.decode_ids(bpe.encode_texts(docs, file), file).select(
+    return bpe.encode_and_decode(docs, file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -140,9 +140,11 @@ def test_bpe_equals_the_library(spark, tokenizer_dir):
     texts = ODD + ["".join(rnd.choices("aAbB'ts <|>\n\t\u0301éÉΣσ1٣½ \x1d日😀_-.", k=60)) for _ in range(500)]
     library = Tokenizer.from_file(file)
     expected = [e.ids for e in library.encode_batch([t or "" for t in texts], add_special_tokens=False)]
-    got = bpe.decode_ids(bpe.encode_texts(rows_of(spark, texts), file), file).orderBy("doc_id").collect()
-    assert [r.ids for r in got] == expected
-    assert [r.decoded for r in got] == [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    decoded = [library.decode(ids, skip_special_tokens=False) for ids in expected]
+    docs = rows_of(spark, texts)
+    for both in (bpe.decode_ids(bpe.encode_texts(docs, file), file), bpe.encode_and_decode(docs, file)):
+        got = both.orderBy("doc_id").collect()
+        assert [r.ids for r in got] == expected and [r.decoded for r in got] == decoded
 
 
 def test_chunked_counts_equal_whole_ones(spark, tokenizer_dir):
