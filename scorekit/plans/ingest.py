@@ -97,8 +97,8 @@ def _batch_keys(df: DataFrame, column: str) -> list[str]:
     return sorted({f.split(marker, 1)[1].split("/", 1)[0] for f in df.inputFiles() if marker in f})
 
 
-def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame, DataFrame] | None:
-    """The newest compacted snapshot and the table of batch keys it covers, if any."""
+def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame, list[str]] | None:
+    """The newest compacted snapshot and the batch keys it covers (one per merge), if any."""
     from pyspark.sql.utils import AnalysisException
 
     try:
@@ -110,7 +110,7 @@ def _latest_snapshot(spark: SparkSession, target_dir: str) -> tuple[DataFrame, D
         return None
     upto = versions[-1]
     covered = spark.read.schema(_COVERED_SCHEMA).parquet(f"{target_dir}/covered/upto={upto}")
-    return snaps.where(F.col("upto") == upto).drop("upto"), covered
+    return snaps.where(F.col("upto") == upto).drop("upto"), [r["batch"] for r in covered.collect()]
 
 
 def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
@@ -123,7 +123,7 @@ def _store(spark: SparkSession, target_dir: str) -> DataFrame | None:
         snap, covered = snapshot
         parts.append(snap.select(*COLUMNS, VALID))
         if log is not None:
-            log = log.join(F.broadcast(covered), "batch", "left_anti")
+            log = log.where(~F.col("batch").isin(covered))  # on the partition column: their files stay closed
     if log is not None:
         parts.append(log.select(*COLUMNS, VALID))
     if not parts:

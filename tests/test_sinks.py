@@ -76,6 +76,8 @@ def test_reads_after_compaction_use_the_snapshot_and_newer_batches(spark, tmp_pa
     ingest.merge_batches([("d1", day1), ("d2", day2)], store)
     ingest.compact(spark, store)
     ingest.merge_batches([("d1", day1), ("d3", day3)], store)
+    plan = ingest.read_current(spark, store)._jdf.queryExecution().executedPlan().toString()
+    assert any("d1" in line and "d2" in line for line in plan.split("PartitionFilters: ")[1:])
     assert rows_of(ingest.read_current(spark, store)) == rows_of(ingest.read_current(spark, full))
     ingest.compact(spark, store)
     assert rows_of(ingest.read_current(spark, store)) == rows_of(ingest.read_current(spark, full))
