@@ -98,6 +98,26 @@ def test_licence_lines_and_wrapped_statements(spark):
     assert got == {(0, "MIT"): 1.0, (1, "Apache-2.0"): 1.0}
 
 
+def test_licence_statements_within_other_words(spark):
+    mit = next(t for name, t in licenses.TEMPLATES if name == "MIT" and t.startswith("Permission"))
+    header = next(t for name, t in licenses.TEMPLATES if t.startswith("Licensed to the Apache"))
+    cases = {
+        "Released under the MIT License. See LICENSE for details.": ["MIT"],
+        f"MIT License Copyright (c) 2024 Jo Doe {mit} The software is provided as is, without warranty of any kind.": ["MIT"],
+        f"{noise(5, 300)} /* {header.replace('. ', '.{0} * ').format(chr(10))} */ {noise(6, 300)}": ["Apache-2.0"],
+        "Copyright (c) 2024 Example Corp. All rights reserved.": ["proprietary"],
+        "# SPDX-License-Identifier: GPL-3.0-or-later\nimport os": ["GPL-3.0"],
+        "Code: licensed under the MIT License. Texts: this work is licensed under CC BY-SA 4.0. Enjoy!": ["CC-BY-SA-4.0", "MIT"],
+        "Licensed under the terms of the Apache License, Version 2.0.": ["Apache-2.0"],
+        "Released under the MIT License.\n" * 3: ["MIT"] * 3,
+        "This project is licensed under the terms of the agreement below.": [],
+        "The MIT campus has a license office.": [],
+    }
+    got = licenses.scan_licenses(rows_of(spark, list(cases))).collect()
+    assert [sorted(r.license for r in got if r.doc_id == k) for k in range(len(cases))] == list(cases.values())
+    assert [(r.passage, r.dice) for r in got if r.doc_id == 0] == [("released under the mit license", 1.0)]
+
+
 def test_url_rules(spark):
     rules = [urls.site_rule("com/", "allow"), urls.site_rule("example.com/en/", "block"), urls.site_rule("www.example.com/en/", "allow"), urls.word_rule("pills")]
     cases = {
