@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorekit.llm import bpe, covertree, licenses, minhash, packing, quality, tiling, token_counts, toxicity, urls
+from scorekit.llm.store import Scratch
 from scorekit.session import output_dir
 
 SITE_RULES = (
@@ -129,9 +130,17 @@ def drop_poor(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest doc_id."""
-    copies = minhash.near_duplicates(docs).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows count one by one, also if they share a doc_id or have none.  Their keys are written
+    with them, as numbering them again could give others.
+    """
+    key = "_".join(["row", *docs.columns])  # longer than any column's name
+    keyed = Scratch(spark, "rows").write(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = minhash.near_duplicates(keyed, id_col=key).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key))
+    kept = groups.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias("first")).select(f"first.{key}")
+    return keyed.join(kept, key, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
