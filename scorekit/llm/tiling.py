@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import heapq
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorekit.llm.store import Scratch
 from scorekit.llm.words import plain_words, run_hashes, word_hashes
 
 SLICE_CHARS = 32_000_000
@@ -21,8 +23,8 @@ LEAKS = "array<struct<item_id:long,coverage:double,tiles:int>>"
 
 def leak_columns(
     benchmark: DataFrame, text: Column, least: float = 0.75, run: int = 5, id_col: str = "item_id", text_col: str = "text"
-) -> list[Column]:
-    """Columns that list the benchmark items contained in ``text``, one per benchmark slice.
+) -> list[Callable[[], Column]]:
+    """Makers of columns that list the benchmark items contained in ``text``, one per slice.
 
     An item is contained if tiles cover at least the share ``least`` of its words.  A tile
     is a run of at least ``run`` words that both texts have, and no word belongs to two
@@ -31,17 +33,19 @@ def leak_columns(
     told from chance and match nothing, as do NULL and empty texts.  Repeated items are each
     listed.  An empty benchmark gives no columns.
 
-    The benchmark's size is measured first, and each slice of at most ``SLICE_CHARS`` is sent
-    to the tasks; documents are neither shuffled nor joined.
+    The benchmark's size is measured first.  A slice of about ``SLICE_CHARS`` is read when its
+    column is made, and sent to the tasks; documents are neither shuffled nor joined.  Whoever
+    uses one column up before making the next holds one slice at a time.
     """
     items = benchmark.select(F.col(id_col).cast("long").alias("item_id"), F.col(text_col).alias("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     slices = -(-chars // SLICE_CHARS)
-    columns = []
-    for k in range(slices):
+
+    def column(k: int) -> Column:
         part = items.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
-        columns.append(_finder([tuple(r) for r in part], least, run)(text))
-    return columns
+        return _finder([tuple(r) for r in part], least, run)(text)
+
+    return [partial(column, k) for k in range(slices)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -49,16 +53,29 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     ``coverage`` (share of the item's words in tiles) and ``tiles`` (their number).
 
     See ``leak_columns`` for what counts and for ``options``.  Repeated rows each give theirs.
+    With several benchmark slices, the leaks of each are written before the next is read.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = leak_columns(benchmark, F.col("text"), **options) or [F.array().cast(LEAKS)]
-    return texts.select("doc_id", F.explode(F.concat(*found)).alias("leak")).select("doc_id", "leak.*")
+    slices = leak_columns(benchmark, F.col("text"), **options) or [lambda: F.array().cast(LEAKS)]
+    leaks = lambda found: texts.select("doc_id", F.explode(found).alias("leak")).select("doc_id", "leak.*")
+    if len(slices) == 1:
+        return leaks(slices[0]())
+    scratch = Scratch(docs.sparkSession, "leaks")
+    return reduce(DataFrame.unionByName, [scratch.write(leaks(found())) for found in slices])
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
-    for found in leak_columns(benchmark, F.col(text_col), **options):
-        docs = docs.where(F.size(found) == 0)
+    """The documents that contain no benchmark item, with all their columns.
+
+    With several benchmark slices, what each leaves is written before the next is read.
+    """
+    slices = leak_columns(benchmark, F.col(text_col), **options)
+    if len(slices) == 1:
+        return docs.where(F.size(slices[0]()) == 0)
+    scratch = Scratch(docs.sparkSession, "leaks")
+    for found in slices:
+        before, docs = docs, scratch.write(docs.where(F.size(found()) == 0))
+        scratch.drop(before)
     return docs
 
 

@@ -92,6 +92,17 @@ def test_leaks_are_found_verbatim_reordered_and_interrupted(spark):
     assert tiling.without_leaks(docs, bench.limit(0)).count() == len(texts)
 
 
+def test_leaks_hold_one_benchmark_slice_at_a_time(spark, monkeypatch):
+    items = [noise(k, 20) for k in range(20, 26)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = rows_of(spark, [*items, noise(1, 40)])
+    monkeypatch.setattr(tiling, "SLICE_CHARS", 200)
+    leaks, kept = tiling.find_leaks(docs, bench), tiling.without_leaks(docs, bench)
+    assert sorted((r.doc_id, r.item_id) for r in leaks.collect()) == [(k, k) for k in range(6)]
+    assert [r.doc_id for r in kept.collect()] == [6]
+    assert not any("EvalPython" in df._jdf.queryExecution().optimizedPlan().toString() for df in (leaks, kept))
+
+
 def test_licence_lines_and_wrapped_statements(spark):
     texts = ["Some text.\nReleased under the MIT License.\nMore text.", "licensed under the apache\nlicense, version 2.0", "Released without any license at all, said the man.", None, ""]
     got = {(r.doc_id, r.license): r.dice for r in licenses.scan_licenses(rows_of(spark, texts)).collect()}
