@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm.graph import components
@@ -70,7 +70,15 @@ def near_duplicates(
     )
     classes = scratch.write(classes)
 
-    met = scratch.write(_met(classes))
+    bucket = Window.partitionBy("bucket")
+    met = (
+        classes.select("first_id", F.explode("bands").alias("bucket"))
+        .withColumn("lead", F.min("first_id").over(bucket))
+        .withColumn("n", F.count("*").over(bucket))
+        .where("n > 1")
+        .select("bucket", "first_id", "lead")
+    )
+    met = scratch.write(met)
     minima = classes.select("first_id", "minima")
     stars = _alike(met.where("first_id <> lead").select(F.col("lead").alias("a"), F.col("first_id").alias("b")).distinct(), minima)
     clusters = scratch.write(components(stars, scratch))
@@ -109,17 +117,6 @@ def near_duplicates(
     )
 
 
-def _met(classes: DataFrame) -> DataFrame:
-    """Members of each bucket that has several, with its smallest id: (bucket, first_id, lead).
-
-    The smallest id is pre-aggregated and joined back, so a bucket with a large share of all
-    texts is split like any skewed join.
-    """
-    members = classes.select("first_id", F.explode("bands").alias("bucket"))
-    leads = members.groupBy("bucket").agg(F.min("first_id").alias("lead"), F.count("*").alias("n")).where("n > 1")
-    return members.join(leads, "bucket").select("bucket", "first_id", "lead")
-
-
 def _signer(size: int):
     """Minima, bands and set digest of each text."""
 

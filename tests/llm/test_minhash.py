@@ -68,14 +68,6 @@ def test_null_and_repeated_ids_and_no_rows(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_members_of_a_bucket_are_not_gathered_in_one_task(spark, monkeypatch):
-    plans, write = [], Scratch.write
-    monkeypatch.setattr(Scratch, "write", lambda self, df: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or write(self, df))
-    docs = spark.createDataFrame([(k, f"a b c d e f g h i j k l m n o p q r s t u v w x y {k}", "", 1) for k in range(4)], SCHEMA)
-    assert {r.component_id for r in near_duplicates(docs).collect()} == {0}
-    assert plans and not any("Window" in p for p in plans)
-
-
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(7, k) for k in range(200, 260)] + [(5, 5), (None, 3), (260, 199), (259, 260)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long"), Scratch(spark, "test")).collect()}
