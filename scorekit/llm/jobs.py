@@ -14,7 +14,7 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorekit.llm import bpe, covertree, licenses, minhash, packing, quality, tiling, token_counts, toxicity, urls
+from scorekit.llm import bpe, covertree, licenses, minhash, packing, phrases, quality, tiling, token_counts, toxicity, urls, warc, whitening
 from scorekit.llm.store import Scratch
 from scorekit.session import output_dir
 
@@ -117,6 +117,41 @@ def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return covertree.near_vectors(_table(spark, data_dir, "embeddings"))
 
 
+def web_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every page to web archives in ``out_dir`` and read them back: page_id, payload_bytes,
+    payload_digest, record_type and, for repeated payloads, refers_to, the page that has it."""
+    path = output_dir(spark, "web_archive", out_dir)
+    warc.write_warc(_table(spark, data_dir, "pages"), path)
+
+    def page(uri: str) -> Column:
+        return F.substring_index(uri, ":", -1).try_cast("long")
+
+    return warc.read_warc(spark, path, payloads=False).select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 32) -> DataFrame:
+    """The first principal components of every embedding, scaled to unit variance: one row per
+    vector and component, with the component's share of the variance.  ``deviation`` is NULL
+    where it passes 64 bits, and ``whitened`` where the vectors don't differ."""
+    vectors = _table(spark, data_dir, "embeddings")
+    model = whitening.fit_whitening(vectors, components)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    explained = F.element_at(F.array(*[F.lit(e) for e in model.explained]), F.col("component"))
+    return (
+        model.apply(vectors).select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "w"))
+        .select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "w")
+        .select("vec_id", "component", "n", "deviation", F.when(explained > 0, F.col("w")).alias("whitened"), explained.alias("explained"),
+                F.lit(model.identity_error(vectors)).alias("identity_error"))
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words stand together most above chance."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that don't count as toxic.  A NULL or empty text stays."""
     model = toxicity.train_toxicity(docs, _table(spark, data_dir, "labels"), fold(3) != 1)

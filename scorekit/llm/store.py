@@ -29,10 +29,14 @@ class Scratch:
         self.folder = f"{checkpoint_dir(spark)}/scorekit-{job}-{uuid.uuid4().hex[:12]}"
         self._written: list[tuple[DataFrame, str]] = []
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return a DataFrame that reads it back."""
+    def write(self, df: DataFrame, *folders_by: str) -> DataFrame:
+        """Write ``df`` and return a DataFrame that reads it back.
+
+        Rows that differ in the columns ``folders_by`` lie in separate folders, so that a
+        filter on these columns reads no others.
+        """
         path = f"{self.folder}/{len(self._written)}"
-        df.write.parquet(path)
+        df.write.partitionBy(*folders_by).parquet(path)
         back = self.spark.read.schema(df.schema).parquet(path)
         self._written.append((back, path))
         return back
