@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -90,7 +91,7 @@ def frequent_phrases(
     since, slack = np.full(filter_size, _NEVER, dtype=np.uint8), least // (2 * shards)
     counts, step, end = None, 0, shards
     while step < end:
-        fresh = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInPandas(_counter(since, step, shards, longest), "key long, size int, start int, n long, seen int")
+        fresh = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInPandas(_counter(_sent(since), step, shards, longest), "key long, size int, start int, n long, seen int")
         every = fresh if counts is None else fresh.unionByName(counts.where(F.col("n") < least).withColumn("seen", F.lit(1)))
         missed = F.when(F.max("seen") == 0, slack * (step - F.col("start"))).otherwise(0)
         total = every.groupBy("key", "size", "start").agg((F.sum("n") + missed).alias("n"))
@@ -101,7 +102,7 @@ def frequent_phrases(
         if _mark(counts.where(F.col("n") >= least), since, step) < longest:
             end = step + 1 + shards
         step += 1
-    named = texts.select("lang", "text").mapInPandas(_namer(since, longest), "lang string, size int, phrase string, n long")
+    named = texts.select("lang", "text").mapInPandas(_namer(_sent(since), longest), "lang string, size int, phrase string, n long")
     found = scratch.write(named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
     scratch.drop(texts, counts)
     return found
@@ -126,6 +127,15 @@ def _mark(frequent: DataFrame, since: np.ndarray, step: int) -> float:
     return shortest
 
 
+def _sent(since: np.ndarray) -> bytes:
+    """The table as tasks get it; it is mostly empty, so a fraction of its size."""
+    return zlib.compress(since.tobytes(), 1)
+
+
+def _received(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+
+
 def _when(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The step in which each phrase was found frequent, or ``_NEVER``."""
     last = np.uint64(len(since) - 1)
@@ -157,8 +167,9 @@ def _runs(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[int, np
         yield size, run_hashes(hashes ^ seed[0], size), whole
 
 
-def _counter(since: np.ndarray, step: int, shards: int, longest: int):
+def _counter(packed: bytes, step: int, shards: int, longest: int):
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        since = _received(packed)
         for lang, words in _pieces(batches):
             before = None
             for size, keys, whole in _runs(lang, words, longest):
@@ -172,8 +183,9 @@ def _counter(since: np.ndarray, step: int, shards: int, longest: int):
     return count
 
 
-def _namer(since: np.ndarray, longest: int):
+def _namer(packed: bytes, longest: int):
     def name(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        since = _received(packed)
         for lang, words in _pieces(batches):
             for size, keys, whole in _runs(lang, words, longest):
                 if size == 1:
