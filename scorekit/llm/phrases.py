@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ FILTER_SIZE = 1 << 24
 _BREAK = b"\xff"  # stands in no UTF-8 text
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + 10 * _BREAK)
 _CHUNK = 4 << 20
+_COUNTS = "key long, size int, start int, n long, seen int, lang string, phrase string"
 _NEVER = 255
 
 
@@ -76,64 +78,53 @@ def frequent_phrases(
     The corpus is scanned shard by shard, round and round.  Words are counted from the start.
     A longer phrase is counted from the shard after both its parts, which lack its last or its
     first word, have turned out frequent, until it is frequent itself or has seen each shard
-    once.  So all lengths are counted side by side, and hardly any rare phrase is.  One more
-    round counts the frequent ones by their text.
+    once.  So all lengths are counted side by side, and hardly any rare phrase is.  A frequent
+    phrase then completes one full round in which it is counted by its text.
 
     Tasks know frequent phrases by a table of ``filter_size`` bytes, whatever the size of the
     corpus.  It can take others for frequent, never the reverse; they cost time and drop out
-    in the last round.  Between shards, only counts stay that are likely to matter: a
-    phrase below ``least / (2 shards)`` a shard is forgotten, and if it comes back, it counts
-    as if it had just missed that.
+    at the end.  Between shards, only counts stay that are likely to matter: a phrase below
+    ``least / (2 shards)`` a shard is forgotten, and if it comes back, it counts as if it had
+    just missed that.
     """
     scratch = Scratch(docs.sparkSession, "phrases")
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"), F.coalesce(text_col, F.lit("")).alias("text"))
     texts = scratch.write(texts.withColumn("shard", (F.monotonically_increasing_id() % shards).cast("int")), "shard")
     since, slack = np.full(filter_size, _NEVER, dtype=np.uint8), least // (2 * shards)
-    counts, step, end = None, 0, shards
+    tables, step, end = [], 0, shards
     while step < end:
-        fresh = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInPandas(_counter(_sent(since), step, shards, longest), "key long, size int, start int, n long, seen int")
-        every = fresh if counts is None else fresh.unionByName(counts.where(F.col("n") < least).withColumn("seen", F.lit(1)))
-        missed = F.when(F.max("seen") == 0, slack * (step - F.col("start"))).otherwise(0)
-        total = every.groupBy("key", "size", "start").agg((F.sum("n") + missed).alias("n"))
+        every = texts.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(_counter(since, step, shards, longest), _COUNTS)
+        if tables:
+            every = every.unionByName(tables[-1].where(F.col("phrase").isNull() & (F.col("n") < least)).withColumn("seen", F.lit(1)))
+        missed = F.when(F.col("phrase").isNull() & (F.max("seen") == 0), slack * (step - F.col("start"))).otherwise(0)
+        total = every.groupBy("key", "size", "start", "lang", "phrase").agg((F.sum("n") + missed).alias("n"))
         passed = step + 1 - F.col("start")  # shards that have counted the phrase
-        before, counts = counts, scratch.write(total.where((F.col("n") >= least) | (F.col("n") >= slack * passed) & (passed < shards)))
-        if before is not None:
-            scratch.drop(before)
-        if _mark(counts.where(F.col("n") >= least), since, step) < longest:
+        matters = (F.col("n") >= least) | (F.col("n") >= slack * passed) & (passed < shards)
+        tables.append(scratch.write(total.where(F.col("phrase").isNotNull() | matters)))
+        if _mark(tables[-1].where(F.col("phrase").isNull() & (F.col("n") >= least)), since, step):
             end = step + 1 + shards
         step += 1
-    named = texts.select("lang", "text").mapInPandas(_namer(_sent(since), longest), "lang string, size int, phrase string, n long")
+    named = reduce(DataFrame.unionByName, [t.where("phrase is not null").select("lang", "size", "phrase", "n") for t in tables])
     found = scratch.write(named.groupBy("lang", "size", "phrase").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("size") == 0)))
-    scratch.drop(texts, counts)
+    scratch.drop(texts, *tables)
     return found
 
 
-def _mark(frequent: DataFrame, since: np.ndarray, step: int) -> float:
-    """Note the phrases found frequent in a step; returns the length of the shortest.
+def _mark(frequent: DataFrame, since: np.ndarray, step: int) -> bool:
+    """Note the phrases found frequent in a step; returns whether there are any.
 
     Each has two places in the table.  Spark gathers them as bitmaps of 32,768 bits, so the
     driver gets an eighth of the table's size at most.
     """
     last = len(since) - 1
     places = F.array(F.col("key").bitwiseAND(last) + 1, F.shiftrightunsigned("key", 32).bitwiseAND(last) + 1)
-    spread = frequent.select("size", F.explode(places).alias("place"))
-    maps = spread.groupBy(F.bitmap_bucket_number("place").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"), F.min("size").alias("size"))
-    shortest = float("inf")
-    for part, bits, size in maps.collect():
+    spread = frequent.select(F.explode(places).alias("place"))
+    maps = spread.groupBy(F.bitmap_bucket_number("place")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place"))).collect()
+    for part, bits in maps:
         own = since[(part - 1) << 15 : part << 15]
         new = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), bitorder="little")[: len(own)].astype(bool)
         own[new & (own == _NEVER)] = step
-        shortest = min(shortest, size)
-    return shortest
-
-
-def _sent(since: np.ndarray) -> bytes:
-    """The table as tasks get it; it is mostly empty, so a fraction of its size."""
-    return zlib.compress(since.tobytes(), 1)
-
-
-def _received(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+    return bool(maps)
 
 
 def _when(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -142,10 +133,10 @@ def _when(since: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.maximum(since[keys & last], since[keys >> np.uint64(32) & last]).astype(np.int16)
 
 
-def _pieces(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]]:
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
     """The words of some texts in one language, with a ``_BREAK`` between pieces."""
     for batch in batches:
-        for lang, part in batch.groupby("lang", sort=False):
+        for lang, part in batch.to_pandas().groupby("lang", sort=False):
             data, start = "\n".join(part["text"]).encode("utf-8", "surrogatepass").translate(_PLAIN), 0
             while start < len(data):
                 stop = data.find(_BREAK, start + _CHUNK)
@@ -156,44 +147,42 @@ def _pieces(batches: Iterable[pd.DataFrame]) -> Iterator[tuple[str, list[bytes]]
                 start = stop
 
 
-def _runs(lang: str, words: list[bytes], longest: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each length: the keys of all runs of so many words, and which lie within a piece."""
-    hashes, seed = word_hashes(words), word_hashes([b"\xff" + lang.encode(), _BREAK])
-    inside = hashes != seed[1]
-    whole = inside
-    for size in range(1, min(longest, len(words)) + 1):
-        if size > 1:
-            whole = whole[:-1] & inside[size - 1 :]
-        yield size, run_hashes(hashes ^ seed[0], size), whole
-
+def _counter(since: np.ndarray, step: int, shards: int, longest: int):
+    """Counts what is due in a step: by key, or by text what is known to be frequent."""
+    packed = zlib.compress(since.tobytes(), 1)  # mostly empty, so a fraction of its size
 
-def _counter(packed: bytes, step: int, shards: int, longest: int):
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        since = _received(packed)
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(packed), dtype=np.uint8)
+        stop = word_hashes([_BREAK])[0]
         for lang, words in _pieces(batches):
-            before = None
-            for size, keys, whole in _runs(lang, words, longest):
-                start = np.zeros(len(keys), dtype=np.int16) if before is None else np.maximum(before[:-1], before[1:]) + 1
-                before = _when(since, keys)
-                now = np.flatnonzero(whole & (start <= step) & (step < start + shards) & (before == _NEVER))
-                unique, first, n = np.unique(keys[now], return_index=True, return_counts=True)
-                if len(unique):
-                    yield pd.DataFrame({"key": unique.view(np.int64), "size": size, "start": start[now][first], "n": n, "seen": 0})
+            hashes = word_hashes(words)
+            at = np.flatnonzero(hashes != stop)  # where phrases begin
+            keys, start = run_hashes(hashes[at] ^ word_hashes([lang.encode()]), 1), np.zeros(len(at), dtype=np.int16)
+            if step < shards:
+                yield _rows(0, n=[len(at)], lang=lang, phrase=[""])
+            for size in range(1, longest + 1):
+                found = _when(since, keys)
+                now = np.flatnonzero((found == _NEVER) & (start <= step) & (step < start + shards))
+                if len(now):
+                    unique, first, n = np.unique(keys[now], return_index=True, return_counts=True)
+                    yield _rows(size, n, key=unique.view(np.int64), start=start[now][first])
+                now = np.flatnonzero((found != _NEVER) & (step <= found + shards))
+                if len(now):
+                    _, first, n = np.unique(keys[now], return_index=True, return_counts=True)
+                    yield _rows(size, n, lang=lang, phrase=[b" ".join(words[i : i + size]).decode("utf-8", "surrogatepass") for i in at[now[first]]])
+                known = np.flatnonzero(found != _NEVER)
+                both = known[:-1][(np.diff(known) == 1) & (np.diff(at[known]) == 1)]  # two parts, one word apart
+                if size == longest or not len(both):
+                    break
+                start = np.maximum(found[both], found[both + 1]) + 1
+                keys, at = run_hashes(np.stack([keys[both], hashes[at[both] + size]]).T.ravel(), 2)[::2], at[both]
 
     return count
 
 
-def _namer(packed: bytes, longest: int):
-    def name(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        since = _received(packed)
-        for lang, words in _pieces(batches):
-            for size, keys, whole in _runs(lang, words, longest):
-                if size == 1:
-                    yield pd.DataFrame({"lang": [lang], "size": [0], "phrase": [""], "n": [int(whole.sum())]})
-                now = np.flatnonzero(whole & (_when(since, keys) != _NEVER))
-                _, first, n = np.unique(keys[now], return_index=True, return_counts=True)
-                phrases = [b" ".join(words[i : i + size]).decode("utf-8", "surrogatepass") for i in now[first]]
-                if phrases:
-                    yield pd.DataFrame({"lang": [lang] * len(phrases), "size": size, "phrase": phrases, "n": n})
-
-    return name
+def _rows(size: int, n, key=None, start=None, lang: str | None = None, phrase: list | None = None) -> pa.RecordBatch:
+    k = len(n)
+    numbers = [np.zeros(k) if key is None else key, np.full(k, size), np.zeros(k) if start is None else start, n, np.zeros(k)]
+    columns = [pa.array(np.asarray(x).astype(t)) for x, t in zip(numbers, ("i8", "i4", "i4", "i8", "i4"), strict=True)]
+    texts = [pa.array([lang] * k), pa.array(phrase)] if phrase else [pa.nulls(k, pa.string())] * 2
+    return pa.RecordBatch.from_arrays([*columns, *texts], [c.split()[0] for c in _COUNTS.split(", ")])

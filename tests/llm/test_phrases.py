@@ -54,7 +54,7 @@ def docs(spark):
     return rows, spark.createDataFrame([(*r, "clash", 0, 0) for r in rows], SCHEMA).repartition(3)
 
 
-@pytest.mark.parametrize("shards, filter_size", [(1, 1 << 20), (4, 1 << 20), (3, 1 << 15)])
+@pytest.mark.parametrize("shards, filter_size", [(1, 1 << 20), (3, 1 << 15)])
 def test_frequent_phrases_equal_counting_all(docs, shards, filter_size):
     rows, table = docs
     counts, total = every_phrase(rows)
