@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scorekit.operators.joins import join_small
+from scorekit.session import materialize
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -71,6 +74,35 @@ def counted_quantiles(probs: Sequence[float]) -> Column:
     return F.percentile(F.col("value").cast("double"), F.array(*[F.lit(p) for p in probs]), F.col("n"))
 
 
+def spread_quantiles(counts: DataFrame, probs: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """The ``by`` columns and ``q``, the interpolated quantiles of each group, as an array.
+
+    For groups of any number of distinct values: no task holds all of them.  The rows of
+    :func:`value_counts` are range-partitioned and written once.  From the totals of each
+    partition follows which ones hold the wanted positions, and only those are put in order.
+    """
+    keys, total = list(by), F.col("_total")
+    spread = materialize(counts.repartitionByRange(*keys, "value")).withColumn("_part", F.spark_partition_id())
+    in_order = Window.partitionBy(*keys).orderBy("_part")  # one row per group and partition
+    parts = spread.groupBy(*keys, "_part").agg(F.sum("n").alias("_size")).withColumns({
+        "_until": F.sum("_size").over(in_order),
+        "_total": F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+    })
+    positions = [F.lit(p) * (total - 1) for p in probs]
+    wanted = F.inline(F.array(*[
+        F.struct(F.lit(k).alias("_k"), at.alias("_at"), end(at).cast("long").alias("_rank"))
+        for k, at in enumerate(positions) for end in (F.floor, F.ceil)
+    ]))
+    before = F.col("_until") - F.col("_size")
+    wanted = parts.select(*keys, "_part", before.alias("_before"), "_until", wanted).where(F.col("_rank").between(F.col("_before"), F.col("_until") - 1))
+    near = join_small(spread, wanted.drop("_until").distinct(), [*keys, "_part"], "inner", small_is_derived=True, null_safe=True)
+    running = F.sum("n").over(Window.partitionBy(*keys, "_part", "_k", "_rank").orderBy("value")) + F.col("_before")
+    hits = near.withColumn("_end", running).where((F.col("_rank") < F.col("_end")) & (F.col("_rank") >= F.col("_end") - F.col("n")))
+    low, high, share = F.min("value").cast("double"), F.max("value").cast("double"), F.first("_at") - F.min("_rank")
+    points = hits.groupBy(*keys, "_k").agg(F.when(low == high, low).otherwise((1 - share) * low + share * high).alias("_v"))
+    return points.groupBy(*keys).agg(F.transform(F.array_sort(F.collect_list(F.struct("_k", "_v"))), lambda x: x["_v"]).alias("q"))
+
+
 def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields
             if isinstance(f.dataType, T.NumericType)]
@@ -106,7 +138,7 @@ def describe(df: DataFrame, cols: Sequence[str] | None = None, approx: bool = Fa
         values = df.select(F.inline(F.array(*[
             F.struct(F.lit(name).alias("column_name"), _clean(df, name).cast("double").alias("x")) for name in cols
         ]))).where(F.col("x").isNotNull())
-        quartiles = value_counts(values, F.col("x"), ["column_name"]).groupBy("column_name").agg(counted_quantiles(QUARTILES).alias("q"))
+        quartiles = spread_quantiles(value_counts(values, F.col("x"), ["column_name"]), QUARTILES, ["column_name"])
         stats = stats.drop("q").join(quartiles, "column_name", "left")
     return stats.select("column_name", "count", "mean", "std", "min", *[F.col("q")[k].alias(q) for k, q in enumerate(("q25", "q50", "q75"))], "max")
 

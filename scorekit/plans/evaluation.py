@@ -170,7 +170,7 @@ def model_accuracy_profile(spark: SparkSession, data_dir: str, approx: bool = Fa
         rows = cur.groupBy("model_id").agg(*stats, profile.quantiles(_acc(), profile.QUARTILES, approx=True).alias("_q"))
     else:
         counts = profile.value_counts(cur, _acc(), ["model_id"])
-        quartiles = counts.groupBy("model_id").agg(profile.counted_quantiles(profile.QUARTILES).alias("_q"))
+        quartiles = profile.spread_quantiles(counts, profile.QUARTILES, ["model_id"]).withColumnRenamed("q", "_q")
         rows = cur.groupBy("model_id").agg(*stats).join(quartiles, "model_id")
     return rows.select("model_id", "n", "mean", "std", "min", F.col("_q")[0].alias("q25"),
              F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"), "max")
@@ -212,10 +212,15 @@ def approx_distinct_models_per_task(spark: SparkSession, data_dir: str, rsd: flo
 
 
 def leaderboard(spark: SparkSession, data_dir: str, threshold: float = 0.8) -> DataFrame:
-    """Current runs with accuracy >= 0.8, best first, ties by run_id, ranked 1..n."""
-    shown = ["run_id", "model_id", "task", "checkpoint_epoch", "accuracy", "latency_ms", "ts"]
-    cur = current_runs(runs(spark, data_dir)).select(shown)  # the ranked rows are written once
-    return ranking.leaderboard(cur, "accuracy", ["run_id"], threshold).select("rank", *shown)
+    """Current runs with accuracy >= 0.8 and all their columns.  ``rank`` numbers them from 1,
+    best first, ties by run_id.
+
+    Only ids and accuracies are sorted.  The other columns, long notes among them, join the
+    ranks where current runs were picked, so they are shuffled once.
+    """
+    cur = current_runs(runs(spark, data_dir))
+    ranks = ranking.leaderboard(cur.select("run_id", "accuracy"), "accuracy", ["run_id"], threshold).select("run_id", "rank")
+    return cur.join(ranks, "run_id").select("rank", *cur.columns)
 
 
 def task_leaderboard_top10(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -6,5 +6,5 @@ WITH cur AS (
   QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY received_at DESC) = 1
 )
 SELECT row_number() OVER (ORDER BY accuracy DESC, run_id) AS rank, run_id, model_id, task, checkpoint_epoch,
-       accuracy, latency_ms, ts
+       accuracy, latency_ms, n_correct, n_examples, ts, received_at, notes
 FROM cur WHERE accuracy >= 0.8

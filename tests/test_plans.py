@@ -32,10 +32,8 @@ def test_global_bounds_are_broadcast_not_windowed(spark, small_dir):
         assert "Window" not in plan, job.__name__
 
 
-def test_exact_quartiles_count_values_before_they_meet(spark, small_dir):
-    plan = executed(evaluation.describe(spark, small_dir))
-    assert "hashpartitioning(column_name" in plan and "percentile(value" in plan
-    assert plan.index("percentile(value") < plan.index("partial_count(1)")
+def test_no_task_holds_all_values_for_exact_quartiles(spark, small_dir):
+    assert "percentile(" not in executed(evaluation.describe(spark, small_dir))
 
 
 def test_approximate_profile_is_one_aggregate(spark, small_dir):
@@ -43,7 +41,7 @@ def test_approximate_profile_is_one_aggregate(spark, small_dir):
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
 
 
-def test_leaderboard_leaves_long_notes_unread(spark, small_dir, monkeypatch):
+def test_leaderboard_sorts_without_long_notes(spark, small_dir, monkeypatch):
     from scorekit.operators import ranking
 
     seen = []
