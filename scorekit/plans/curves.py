@@ -179,3 +179,52 @@ def final_accuracy_forecast(spark: SparkSession, data_dir: str, early_epochs: in
     forecast = F.when(F.col("n_early") > 0, F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.col("early_best"), raw)))
     return fit.withColumn("forecast", forecast).select("train_id", "model_id", "n_points", "n_early", "early_best", "forecast", "actual_best",
                       F.abs(F.col("forecast") - F.col("actual_best")).alias("abs_error"))
+
+
+def _finite_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    return points(spark, data_dir).where(F.abs("score") < F.lit(float("inf")))
+
+
+def early_stopping_savings(spark: SparkSession, data_dir: str, tolerance: float = TOLERANCE, patience: int = 3) -> DataFrame:
+    """Per training run, what stopping early would have saved and cost.
+
+    Training stops after ``patience`` points in a row that don't beat the last mark by at
+    least ``tolerance``; a point that does is the next mark.  The first point is a mark.
+    Returns the epoch of the stop (the last one if training never stops), the epochs saved,
+    the best score until then and how much the whole curve's best lies above it.
+    """
+    curve = F.array_sort(F.collect_list(F.struct("epoch", "score")))
+    runs = _finite_points(spark, data_dir).groupBy("train_id").agg(F.first("model_id").alias("model_id"), F.max("score").alias("best"), curve.alias("curve"))
+    never = F.lit(float("-inf"))
+    start = F.struct(never.alias("mark"), F.lit(0).alias("misses"), F.lit(None).cast("long").alias("stop"), never.alias("kept"))
+
+    def step(seen, point):
+        beats = point["score"] - seen["mark"] >= F.lit(tolerance)
+        misses = F.when(beats, 0).otherwise(seen["misses"] + 1)
+        after = F.struct(
+            F.when(beats, point["score"]).otherwise(seen["mark"]).alias("mark"), misses.alias("misses"),
+            F.when(misses == patience, point["epoch"]).alias("stop"), F.greatest(seen["kept"], point["score"]).alias("kept"))
+        return F.when(seen["stop"].isNotNull(), seen).otherwise(after)
+
+    last = F.element_at("curve", -1)["epoch"]
+    return runs.withColumn("end", F.aggregate("curve", start, step)).select(
+        "train_id", "model_id", F.coalesce("end.stop", last).alias("stop_epoch"), (last - F.coalesce("end.stop", last)).alias("saved_epochs"),
+        F.col("end.kept").alias("kept_score"), (F.col("best") - F.col("end.kept")).alias("lost_score"))
+
+
+def training_settings_report(spark: SparkSession, data_dir: str, target: float = 0.8) -> DataFrame:
+    """Per model family, optimizer and power of ten of the learning rate: models, training
+    runs, the mean of the runs' best scores and the runs that reached ``target``.
+
+    What the registry doesn't know is NULL.  Runs are added up per model before the registry
+    is joined.
+    """
+    best = _finite_points(spark, data_dir).groupBy("train_id").agg(F.first("model_id").alias("model_id"), F.max("score").alias("best"))
+    per_model = best.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"), F.sum("best").alias("total"), F.count_if(F.col("best") >= target).alias("reached"))
+    rate = F.col("config.learning_rate")
+    rate = F.when((rate > 0) & (rate < F.lit(float("inf"))), rate)
+    near = F.floor(F.log10(rate)).cast("int")  # rounding may put it one off
+    power = F.coalesce(*[F.when(F.concat(F.lit("1e"), near + k).try_cast("double") <= rate, near + k) for k in (1, 0, -1)])
+    settings = read_table(spark, data_dir, "models").select("model_id", "family", "config.optimizer", power.alias("lr_exponent"))
+    return join_small(per_model, settings, "model_id", "left").groupBy("family", "optimizer", "lr_exponent").agg(
+        F.count(F.lit(1)).alias("n_models"), F.sum("n").alias("n_runs"), (F.sum("total") / F.sum("n")).alias("mean_best"), F.sum("reached").alias("n_reached"))

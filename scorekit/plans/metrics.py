@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from scorekit.functions.numbers import integer_value, is_integer, is_number, number_value
 from scorekit.functions.numbers import to_float as to_float_expr
-from scorekit.operators.current import current_runs, latest_per_key
+from scorekit.operators.current import current_runs, latest_per_key, valid_accuracy
 from scorekit.session import output_dir
 from scorekit.sources.readers import read_table
-from scorekit.sources.sinks import write_table
+from scorekit.sources.sinks import read_back, write_table
 
 
 
@@ -84,6 +84,24 @@ def logged_vs_reported_accuracy(spark: SparkSession, data_dir: str, tolerance: f
     return joined.select("run_id", "accuracy", "line_id", "logged", diff.alias("diff")).where(F.col("diff") > tolerance)
 
 
+def repair_missing_accuracy(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table of current runs in which a missing or invalid accuracy is recovered.
+
+    The first source that gives a value in [0, 1] counts: the accuracy as ``reported``, taken
+    as a ``percent``, from the ``counts`` of examples, or the latest valid one of the metric
+    ``log``; else the value is NULL and its source ``none``.
+    """
+    cur = current_runs(read_table(spark, data_dir, "eval_runs")).select("run_id", "accuracy", "n_correct", "n_examples")
+    lines = metric_text(spark, data_dir).where(F.col("metric") == "accuracy").select("run_id", "logged_at", "line_id", valid_accuracy(number_value(_text())).alias("logged"))
+    logged = lines.where("logged is not null").groupBy("run_id").agg(F.max_by("logged", F.struct("logged_at", "line_id")).alias("logged"))
+    share = F.when(F.col("n_examples") > 0, F.col("n_correct") / F.col("n_examples"))
+    values = {"reported": F.col("accuracy"), "percent": F.col("accuracy") / 100, "counts": share, "log": F.col("logged")}
+    found = F.coalesce(*[F.when(valid_accuracy(v).isNotNull(), F.struct(v.alias("accuracy"), F.lit(k).alias("source"))) for k, v in values.items()])
+    repaired = cur.join(logged, "run_id", "left").withColumn("found", found).select("run_id", "found.accuracy", F.coalesce("found.source", F.lit("none")).alias("source"))
+    path = write_table(repaired, output_dir(spark, "repaired_accuracy", out_dir))
+    return read_back(spark, path, repaired.schema)
+
+
 #: The metric names the evaluation log writes, in the column order of the wide table.
 METRICS = ["accuracy", "f1", "latency_ms", "epochs", "throughput"]
 

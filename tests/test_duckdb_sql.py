@@ -9,9 +9,9 @@ from __future__ import annotations
 import pytest
 
 from compare import compare
-from scorekit.plans import comparisons, curves, evaluation, ingest, matrices, metrics, duckdb_sql, registry
+from scorekit.plans import answers, comparisons, curves, evaluation, ingest, matrices, metrics, duckdb_sql, registry
 
-MODULES = (evaluation, curves, matrices, metrics, registry, ingest, comparisons)
+MODULES = (evaluation, curves, matrices, metrics, registry, ingest, comparisons, answers)
 SQL = duckdb_sql()
 # The batch-by-batch merge replays about 180 daily batches; once is enough.
 SMALL_ONLY = {"upsert_eval_runs"}
