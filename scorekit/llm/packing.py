@@ -22,7 +22,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 """White space with the word after it.  A byte-level tokenizer never joins across the start
 of white space, so the ids of a text are those of its pieces."""
 
-_PIECES_KEPT = 400_000
+_PIECES_KEPT, _TEXTS_AT_ONCE = 800_000, 1_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -98,7 +98,11 @@ def read_token_ids(
 
 
 class PieceCoder:
-    """Encodes texts piece by piece, remembering the ids of pieces it has seen as bytes."""
+    """Encodes texts piece by piece, remembering the ids of pieces as bytes.
+
+    Most pieces of a corpus never return.  So one is remembered only when it's met again after
+    the first few texts with it, which a small table of bytes tells, now and then wrongly.
+    """
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
@@ -107,22 +111,26 @@ class PieceCoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.largest = max(self._tokenizer.get_vocab().values())
         self._known: dict[str, bytes] = {}
-
-    def learn(self, texts: Iterable[str]) -> None:
-        """Encode the pieces of the texts that aren't known yet; ``encode`` needs them."""
-        if len(self._known) > _PIECES_KEPT:  # they are encoded again when they return
-            self._known.clear()
-        new: set[str] = set()
-        for text in texts:
-            new.update(p for p in _PIECE.findall(text) if p not in self._known)
-        pieces = list(new)
-        for k in range(0, len(pieces), 10_000):
-            some = pieces[k : k + 10_000]
+        self._met = bytearray(1 << 22)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
+        split = [_PIECE.findall(t) for t in texts]
+        pieces = set().union(*split)
+        if len(self._known) > _PIECES_KEPT:  # what these texts don't need is encoded again when it returns
+            self._known = {p: self._known[p] for p in pieces & self._known.keys()}
+        new = list(pieces - self._known.keys())
+        for k in range(0, len(new), 10_000):
+            some = new[k : k + 10_000]
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             self._known.update(zip(some, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self._known.__getitem__, _PIECE.findall(text))), dtype=np.uint32)
+        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, s)), dtype=np.uint32) for s in split]
+        for piece in new:
+            at = hash(piece) & len(self._met) - 1
+            if not self._met[at]:
+                self._met[at] = 1
+                del self._known[piece]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -144,10 +152,9 @@ def _packer(tokenizer_file: str, end_id: int):
         def closed() -> pd.DataFrame:
             return pd.DataFrame([(shard, block, width, count, doc_ids, ends, pack_ids(np.concatenate(held), width))], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
-        for batch in batches:
-            coder.learn(batch["text"])
-            for doc_id, text, shard in zip(batch["doc_id"], batch["text"], batch["shard"], strict=True):
-                ids = np.concatenate([coder.encode(text), end])
+        for batch in (b[k : k + _TEXTS_AT_ONCE] for b in batches for k in range(0, len(b), _TEXTS_AT_ONCE)):
+            for doc_id, ids, shard in zip(batch["doc_id"], coder.encode(batch["text"].tolist()), batch["shard"], strict=True):
+                ids = np.concatenate([ids, end])
                 held.append(ids)
                 count += len(ids)
                 doc_ids.append(None if pd.isna(doc_id) else int(doc_id))
