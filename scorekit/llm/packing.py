@@ -22,7 +22,7 @@ _PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
 """White space with the word after it.  A byte-level tokenizer never joins across the start
 of white space, so the ids of a text are those of its pieces."""
 
-_PIECES_KEPT, _TEXTS_AT_ONCE = 800_000, 1_000
+_PIECES_KEPT, _TEXTS_AT_ONCE = 1_000_000, 1_000
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -111,7 +111,7 @@ class PieceCoder:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.largest = max(self._tokenizer.get_vocab().values())
         self._known: dict[str, bytes] = {}
-        self._met = bytearray(1 << 22)
+        self._met = bytearray(1 << 24)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
