@@ -1,4 +1,6 @@
-"""Licence statements to look for: short forms, source headers, tags, and what begins or marks whole licence texts."""
+"""Licence statements to look for: short forms, source headers, tags, and what begins or marks whole licence texts.
+
+``BSD`` stands for the sentence with which several licences begin, where no conditions follow."""
 
 _PERMISSION = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -8,6 +10,20 @@ _PERMISSION = (
     "following conditions: The above copyright notice and this permission notice shall be included in all "
     "copies or substantial portions of the Software."
 )
+_BSD = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met"
+)
+_TWO_CLAUSES = (
+    "1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+    "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list "
+    "of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution."
+)
+_THIRD_CLAUSE = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
 _ASF = (
     "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the "
     "NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF "
@@ -51,11 +67,9 @@ TEMPLATES: list[tuple[str, str]] = [
     ("GPL-2.0", _GNU.format("General", 2)),
     ("LGPL-3.0", _GNU.format("Lesser General", 3)),
     ("AGPL-3.0", _GNU.format("Affero General", 3)),
-    (
-        "BSD-3-Clause",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-        "that the following conditions are met",
-    ),
+    ("BSD", _BSD),
+    ("BSD-2-Clause", f"{_BSD}: {_TWO_CLAUSES}"),
+    ("BSD-3-Clause", f"{_BSD}: {_TWO_CLAUSES} {_THIRD_CLAUSE}"),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
     (
         "MPL-2.0",

@@ -97,12 +97,28 @@ def _matches(t: Column, least: float) -> Column:
 
 
 def _apart(found: Column) -> Column:
-    """Of runs that have a word in common, only the best."""
-    return F.aggregate(
-        F.reverse(F.array_sort(F.array_distinct(found))).cast(_FOUND),
-        F.array().cast(_FOUND),
+    """Of runs that have a word in common, only the best.
+
+    Runs in order of place fall into groups that share no word, and only those of a group are
+    compared.
+    """
+    kind = f"struct<stop:int,open:{_FOUND},done:array<{_FOUND}>>"
+    none = F.array().cast(_FOUND)
+    by_place = F.array_sort(F.transform(found, lambda r: F.struct(r["start"].alias("start"), r.alias("run"))))
+
+    def add(seen: Column, at: Column) -> Column:
+        run = at["run"]
+        near, one = run["start"] <= seen["stop"] + 1, F.array(run)
+        return F.struct(
+            F.greatest(seen["stop"], run["stop"]).alias("stop"), F.when(near, F.concat(seen["open"], one)).otherwise(one).alias("open"),
+            F.when(near, seen["done"]).otherwise(F.concat(seen["done"], F.array(seen["open"]))).alias("done"))
+
+    start = F.struct(F.lit(-2).alias("stop"), none.alias("open"), F.array().cast(f"array<{_FOUND}>").alias("done")).cast(kind)
+    groups = F.aggregate(by_place, start, add, lambda seen: F.concat(seen["done"], F.array(seen["open"])))
+    return F.flatten(F.transform(groups, lambda group: F.aggregate(
+        F.reverse(F.array_sort(group)).cast(_FOUND), none,
         lambda kept, r: F.when(F.exists(kept, lambda k: (k["start"] <= r["stop"] + 1) & (r["start"] <= k["stop"] + 1)), kept).otherwise(F.concat(kept, F.array(r))),
-    )
+    )))
 
 
 def _once(df: DataFrame, *keep: str, **column: Column) -> DataFrame:

@@ -129,6 +129,19 @@ def test_licence_statements_within_other_words(spark):
     assert [(r.passage, r.dice) for r in got if r.doc_id == 0] == [("released under the mit license", 1.0)]
 
 
+def test_licences_that_begin_alike(spark):
+    texts = {name: text for name, text in licenses.TEMPLATES if name.startswith("BSD") and text.startswith("Redistribution")}
+    notice, rest = "Copyright (c) 2024, Jo Doe\n\n", "\n\nThis software is provided by the copyright holders and contributors as is."
+    got = licenses.scan_licenses(rows_of(spark, [notice + t.replace(". ", ".\n\n") + rest for t in texts.values()])).orderBy("doc_id").collect()
+    assert [r.license for r in got] == list(texts) == ["BSD", "BSD-2-Clause", "BSD-3-Clause"]
+
+
+def test_very_many_licence_lines_in_one_text(spark):
+    text = "Released under the MIT License.\nLicensed under the ISC License.\n" * 200
+    got = licenses.scan_licenses(rows_of(spark, [text])).groupBy("license").count().collect()
+    assert {tuple(r) for r in got} == {("MIT", 200), ("ISC", 200)}
+
+
 def test_url_rules(spark):
     rules = [urls.site_rule("com/", "allow"), urls.site_rule("example.com/en/", "block"), urls.site_rule("www.example.com/en/", "allow"), urls.word_rule("pills")]
     cases = {
