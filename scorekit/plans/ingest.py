@@ -204,6 +204,9 @@ def upsert_eval_runs(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Merge eval_runs batch by batch (one batch per UTC date of received_at, in date order)
     into a current-runs table keyed by run_id and return the target after the last batch.
 
+    Up to ``parallel`` merges run at once.  The result is the same, but someone who reads the
+    table meanwhile may see a day before an earlier one; ``parallel=1`` rules that out.
+
     The reports are first landed as daily arrival folders (``arrivals/day=...``, one pass
     over the table), as a daily feed would deliver them; each merge then reads only its own
     day's folder.
