@@ -15,8 +15,10 @@ from scorekit.llm.graph import components
 from scorekit.llm.store import Scratch
 from scorekit.llm.words import Forest, runs_of
 
-BLOCK = 6_000
-"""Vectors of one block; a task compares two blocks at a time."""
+BLOCK, LEAST_BLOCKS = 50_000, 8
+"""Most vectors of one block, and the blocks into which smaller tables are cut.  A task compares
+two blocks at a time, and a vector may be sent once for each block, so few large ones are best
+as long as every core has some."""
 
 MOST_CELLS, SAMPLE = 2_048, 20_000
 """Bounds of the tree's shared upper part: cells, and vectors from which they are chosen."""
@@ -103,8 +105,9 @@ def _distance(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def _matches(classes: DataFrame, n: int, cosine: float) -> DataFrame:
     """For each block pair and linked class: first_id, links (vectors), root (a linked id)."""
     reach = math.sqrt(max(0.0, 2 - 2 * cosine)) + _SLACK
-    sample = _stack(r["unit"] for r in classes.orderBy(F.xxhash64("first_id")).select("unit").limit(min(SAMPLE, 8 * math.ceil(n / BLOCK))).collect())
-    centres = sample[_spread(sample, min(MOST_CELLS, math.ceil(n / BLOCK)))]
+    block = min(BLOCK, math.ceil(n / LEAST_BLOCKS))
+    sample = _stack(r["unit"] for r in classes.orderBy(F.xxhash64("first_id")).select("unit").limit(min(SAMPLE, 8 * math.ceil(n / block))).collect())
+    centres = sample[_spread(sample, min(MOST_CELLS, math.ceil(n / block)))]
 
     def cells(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -114,7 +117,7 @@ def _matches(classes: DataFrame, n: int, cosine: float) -> DataFrame:
 
     sizes = {r["cell"]: r for r in classes.select("unit").mapInPandas(cells, "cell int, away double").groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
     radius = np.array([sizes[c]["radius"] if c in sizes else -9.0 for c in range(len(centres))])
-    blocks = np.array([math.ceil(sizes[c]["n"] / BLOCK) if c in sizes else 0 for c in range(len(centres))])
+    blocks = np.array([math.ceil(sizes[c]["n"] / block) if c in sizes else 0 for c in range(len(centres))])
     first = np.concatenate([[0], np.cumsum(blocks)])  # number of each cell's first block
 
     def send(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
