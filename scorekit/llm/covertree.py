@@ -15,7 +15,7 @@ from scorekit.llm.graph import components
 from scorekit.llm.store import Scratch
 from scorekit.llm.words import Forest, runs_of
 
-BLOCK, LEAST_BLOCKS = 50_000, 8
+BLOCK, LEAST_BLOCKS = 20_000, 8
 """Most vectors of one block, and the blocks into which smaller tables are cut.  A task compares
 two blocks at a time, and a vector may be sent once for each block, so few large ones are best
 as long as every core has some."""
@@ -39,7 +39,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     2. The upper part of a cover tree is chosen from a bounded sample, in an order in which
        each further centre is the point farthest from those before.  Every class goes to its
        nearest centre, and the covering radius of each cell is measured over all of them.
-       Cells above ``BLOCK`` vectors are split into several blocks.
+       Cells above the size of a block are split into several blocks.
     3. A class is sent to another cell's blocks only if its distance from the centre is within
        the cell's covering radius plus the threshold distance; no other can hold a match.
     4. For each pair of blocks, a task builds the lower levels, with halving radii, and
@@ -213,8 +213,7 @@ def link_blocks(left: pd.DataFrame, right: pd.DataFrame, cosine: float, reach: f
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
         """Compare all points of two nodes."""
-        for k in range(0, len(a), 1024):
-            some = a[k : k + 1024]
+        for some in _parts(a, len(b)):
             hit = x.points[some] @ y.points[b].T >= cosine
             if same:
                 hit &= some[:, None] != b[None, :]
@@ -228,8 +227,7 @@ def link_blocks(left: pd.DataFrame, right: pd.DataFrame, cosine: float, reach: f
     def walk(level: int, inside_x: np.ndarray, inside_y: np.ndarray) -> None:
         """Compare the given nodes of one level, and what is left of them on the next."""
         (cx, rx, nx), (cy, ry, ny) = x.levels[min(level, len(x.levels) - 1)], y.levels[min(level, len(y.levels) - 1)]
-        for k in range(0, len(inside_x), 1024):
-            some = inside_x[k : k + 1024]
+        for some in _parts(inside_x, len(inside_y)):
             close = _distance(x.points[cx[some]], y.points[cy[inside_y]]) <= rx[some][:, None] + ry[inside_y][None, :] + reach
             for i in np.flatnonzero(close.any(axis=1)):
                 others = inside_y[close[i]]
@@ -245,6 +243,12 @@ def link_blocks(left: pd.DataFrame, right: pd.DataFrame, cosine: float, reach: f
     return pd.DataFrame({"first_id": ids[some], "links": links[some], "root": ids[forest.labels()[some]]})
 
 
+def _parts(rows: np.ndarray, columns: int) -> list[np.ndarray]:
+    """Rows in parts whose products with so many columns fit into some dozen megabytes."""
+    step = max(1, min(1024, (1 << 22) // max(1, columns)))
+    return [rows[k : k + step] for k in range(0, len(rows), step)]
+
+
 def _within(tree: CoverTree, level: int, points: np.ndarray) -> np.ndarray:
     """Nodes of a level that lie within the given points of a higher one."""
     centres = tree.levels[min(level, len(tree.levels) - 1)][0]
