@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
@@ -85,24 +83,31 @@ def _finder(items: list[tuple], least: float, run: int):
     @F.pandas_udf(LEAKS)
     def leaks(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         hashed = [word_hashes(plain_words(t)) for _, t in items]
-        seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for k, words in enumerate(hashed):
-            for i, h in enumerate(run_hashes(words, run).tolist()):
-                seeds[h].append((k, i))
-        rare = np.zeros(1 << 20, dtype=bool)  # most runs of a text are ruled out by 20 bits
-        rare[np.fromiter(seeds, dtype=np.uint64, count=len(seeds)) >> np.uint64(44)] = True
+        sizes = np.array([len(h) for h in hashed], dtype=np.int64)
+        starts = np.cumsum(sizes + 1) - sizes - 1  # items lie in a row, with a gap after each
+        runs_of_items = [run_hashes(h, run) for h in hashed]
+        seeds = np.concatenate([np.empty(0, dtype=np.uint64), *runs_of_items])
+        places = np.concatenate([np.empty(0, dtype=np.int64), *(s + np.arange(len(r)) for s, r in zip(starts, runs_of_items, strict=True))])
+        order = np.argsort(seeds)
+        seeds, places = seeds[order], places[order]
+        shift = np.uint64(64 - max(20, len(seeds).bit_length() + 2))
+        rare = np.zeros(1 << 64 - int(shift), dtype=bool)  # most runs of a text are ruled out by a few bits
+        rare[seeds >> shift] = True
 
         def of(text: str | None) -> list[dict]:
             runs = run_hashes(word_hashes(plain_words(text)), run)
-            shared = defaultdict(list)
-            for j in np.flatnonzero(rare[runs >> np.uint64(44)]).tolist():
-                for k, i in seeds.get(int(runs[j]), ()):
-                    shared[k].append((i, j))
+            at = np.flatnonzero(rare[runs >> shift])
+            i, j, size = matches(seeds, places, runs[at], at, run)
+            item = np.searchsorted(starts, i, side="right") - 1
+            order = np.argsort(item, kind="stable")
             out = []
-            for k in sorted(shared):
-                covered, tiles = tile(shared[k], run)
-                if covered >= least * len(hashed[k]):
-                    out.append({"item_id": items[k][0], "coverage": covered / len(hashed[k]), "tiles": tiles})
+            for part in np.split(order, np.flatnonzero(np.diff(item[order])) + 1) if len(order) else ():
+                k = item[part[0]]
+                if size[part].sum() < least * sizes[k]:
+                    continue
+                covered, tiles = tile(i[part], j[part], size[part], run)
+                if covered >= least * sizes[k]:
+                    out.append({"item_id": items[k][0], "coverage": covered / int(sizes[k]), "tiles": tiles})
             return out
 
         for texts in batches:
@@ -111,40 +116,60 @@ def _finder(items: list[tuple], least: float, run: int):
     return leaks
 
 
-def tile(seeds: list[tuple[int, int]], run: int) -> tuple[int, int]:
+def matches(
+    seeds: np.ndarray, places: np.ndarray, runs: np.ndarray, at: np.ndarray, run: int, at_once: int = 1 << 20
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Maximal common passages of two texts: first word in each, and number of words.
+
+    ``seeds`` are the sorted hashes of one text's runs of ``run`` words and ``places`` where
+    they start; ``runs`` and ``at`` are those of the other.  Texts that repeat themselves
+    share very many pairs of places, so about ``at_once`` of them are held at a time, until
+    those that continue each other are one passage.
+    """
+    low = np.searchsorted(seeds, runs, side="left")
+    often = np.searchsorted(seeds, runs, side="right") - low
+    low, often, at = low[often > 0], often[often > 0], at[often > 0]
+    portion = np.cumsum(often) // at_once
+    found = [(np.empty(0, dtype=np.int64),) * 3]
+    for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(portion)) + 1):
+        n = often[part]
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        i = places[np.repeat(low[part], n) + within]
+        found.append(_continued(np.repeat(at[part], n) - i, i, i + 1))
+    diagonal, first, stop = _continued(*map(np.concatenate, zip(*found, strict=True)))
+    return first, first + diagonal, stop - first + run - 1
+
+
+def _continued(diagonal: np.ndarray, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join ranges that follow each other without a gap on the same diagonal."""
+    order = np.lexsort((first, diagonal))
+    diagonal, first, stop = diagonal[order], first[order], stop[order]
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (diagonal[1:] != diagonal[:-1]) | (first[1:] != stop[:-1])
+    return diagonal[new], first[new], stop[np.roll(new, -1)]
+
+
+def tile(i: np.ndarray, j: np.ndarray, size: np.ndarray, run: int) -> tuple[int, int]:
     """Greedy string tiling of two texts: (words covered, number of tiles).
 
-    ``seeds`` are the places (i, j) at which both texts have the same ``run`` words, found by
-    their rolling hashes.  Seeds that continue each other form maximal matches.  The longest
-    match whose words are still free becomes a tile; of a match that is partly taken, the
-    free parts go back to wait for their turn.
+    Their common passages start at words ``i`` and ``j``.  The longest becomes a tile, the
+    first of them if several are as long.  Its words are cut out of all others, of which
+    parts of at least ``run`` words stay, until none is left.
     """
-    matches: list[tuple[int, int, int]] = []
-    seeds = sorted(seeds, key=lambda s: (s[1] - s[0], s[0]))
-    first = last = seeds[0]
-    for i, j in [*seeds[1:], (-1, -1)]:
-        if (i, j) != (last[0] + 1, last[1] + 1):
-            matches.append((first[0] - last[0] - run, *first))
-            first = (i, j)
-        last = (i, j)
-    heapq.heapify(matches)
-    taken_i: set[int] = set()
-    taken_j: set[int] = set()
-    tiles = 0
-    while matches:
-        size, i, j = heapq.heappop(matches)
-        free = [i + k not in taken_i and j + k not in taken_j for k in range(-size)]
-        if all(free):
-            taken_i.update(range(i, i - size))
-            taken_j.update(range(j, j - size))
-            tiles += 1
-            continue
-        start = None
-        for k, is_free in enumerate([*free, False]):
-            if is_free and start is None:
-                start = k
-            elif not is_free and start is not None:
-                if k - start >= run:
-                    heapq.heappush(matches, (start - k, i + start, j + start))
-                start = None
-    return len(taken_i), tiles
+    covered = tiles = 0
+    while len(size):
+        longest = np.flatnonzero(size == size.max())
+        best = longest[np.lexsort((j[longest], i[longest]))[0]]
+        tile_i, tile_j, n = i[best], j[best], size[best]
+        covered, tiles = covered + int(n), tiles + 1
+        i, j, size = _without(i, j, size, tile_i - i, n, run)
+        i, j, size = _without(i, j, size, tile_j - j, n, run)
+    return covered, tiles
+
+
+def _without(i: np.ndarray, j: np.ndarray, size: np.ndarray, start: np.ndarray, n: int, run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What is left of passages before and after the ``n`` words from their word ``start`` on."""
+    before, after = np.clip(start, 0, size), np.clip(start + n, 0, size)
+    i, j, size = np.concatenate([i, i + after]), np.concatenate([j, j + after]), np.concatenate([before, size - after])
+    long = size >= run
+    return i[long], j[long], size[long]
