@@ -67,13 +67,14 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return _bpe_digests(_table(spark, data_dir, "documents"), tokenizer_dir)
 
 
-def _bpe_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def _bpe_digests(docs: DataFrame, tokenizer_dir: str | None, *more: str) -> DataFrame:
     file = _tokenizer(tokenizer_dir, "word_bpe_49k.json")
     return bpe.encode_and_decode(docs, file).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
+        *more,
     )
 
 
@@ -184,5 +185,5 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Token counts and digests of the remaining documents, see ``bpe_round_trip``."""
-    return _bpe_digests(docs, tokenizer_dir)
+    """The remaining documents as token ``ids`` to train on, after the columns of ``bpe_round_trip``."""
+    return _bpe_digests(docs, tokenizer_dir, "ids")

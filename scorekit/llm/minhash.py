@@ -7,7 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorekit.llm.graph import components
@@ -54,10 +54,12 @@ def near_duplicates(
     3. Members of a bucket that are still in different clusters are compared pairwise by
        signature, so no similar pair is lost because both differ from the smallest.  Most of
        these pairs are ruled out by a few bits while they are joined.
-    4. Clusters are cut into blocks of bounded size.  Each pair of blocks is one unit of
-       work, which compares full shingle sets and returns the links it needs to connect
-       its members, at most one per member.
-    5. Alternating large-star and small-star steps turn links into components.
+    4. Full shingle sets confirm the links.  Clusters are cut into blocks of bounded size,
+       and the first block is compared with itself and each other one.  That sends every
+       text about twice and connects nearly all members of a group of near copies.
+    5. Members that are still apart from the largest part of their cluster are compared with
+       all others in it, so the links found connect what complete comparison would.
+    6. Alternating large-star and small-star steps turn links into components.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
@@ -98,14 +100,21 @@ def near_duplicates(
     )
     crossing = _alike(crossing, minima)
 
-    units = scratch.write(_units(clusters, crossing))
-    links = (
-        texts.join(units.hint("shuffle_hash"), "doc_id")
-        .repartition("unit")
-        .sortWithinPartitions("unit")
-        .mapInPandas(_confirmer(percent, size), "a long, b long")
-    )
+    def confirmed(units: DataFrame) -> DataFrame:
+        sent = texts.join(units, "doc_id").repartition("unit").sortWithinPartitions("unit")
+        return scratch.write(sent.mapInPandas(_confirmer(percent, size), "a long, b long"))
+
+    members = scratch.write(_members(clusters))
+    units = scratch.write(_first_units(members).unionByName(_pair_units(crossing)))
+    links = confirmed(units.hint("shuffle_hash"))
     groups = components(links, scratch)
+    rest = scratch.write(_rest_units(members, groups))
+    if not rest.isEmpty():
+        more = confirmed(rest)
+        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        groups = components(known.unionByName(more), scratch)
+        scratch.drop(more)
+    scratch.drop(met, clusters, split, members, units, links, rest)
     first = classes.select("set_id", "first_id").join(
         groups.withColumnRenamed("node", "first_id"), "first_id", "left"
     ).select("set_id", F.coalesce("component", "first_id").alias("group_id"))
@@ -169,33 +178,81 @@ def _alike(pairs: DataFrame, minima: DataFrame) -> DataFrame:
     )
 
 
-def _units(clusters: DataFrame, crossing: DataFrame) -> DataFrame:
-    """Spread clusters over units of work: (unit, side, doc_id).
-
-    A cluster of n texts has ceil(n / BLOCK) blocks, and each pair of blocks is a unit.
-    Within a unit, texts of side 0 are compared with those of side 1 (or with each other
-    when there is only side 0).  Single pairs between clusters are units of their own.
-    """
+def _members(clusters: DataFrame) -> DataFrame:
+    """Every text of a cluster with one of its ceil(n / BLOCK) blocks: (component, doc_id, blocks, own)."""
     members = clusters.select("component", F.col("node").alias("doc_id")).unionByName(
         clusters.select("component", F.col("component").alias("doc_id")).distinct()
     )
-    sizes = members.groupBy("component").agg(F.ceil(F.count("*") / F.lit(BLOCK)).alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
-    spread = (
-        members.join(sizes, "component")
-        .withColumn("own", own)
-        .select("component", "doc_id", "own", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select(
-            F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
-            (F.col("own") > F.col("other")).cast("int").alias("side"),
-            "doc_id",
-        )
+    sizes = members.groupBy("component").agg(_blocks(F.count("*")).alias("blocks"))
+    return members.join(sizes, "component").withColumn("own", _block("blocks"))
+
+
+def _blocks(n: Column) -> Column:
+    return F.ceil(n / F.lit(BLOCK))
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+
+
+def _first_units(members: DataFrame) -> DataFrame:
+    """Units of work that compare each cluster's first block with all: (unit, side, doc_id).
+
+    Within a unit, texts of side 0 are compared with those of side 1, or with each other
+    when there is only side 0.
+    """
+    return _block_pairs(members, F.when(F.col("own") == 0, _each("blocks")).otherwise(F.array(F.lit(0).cast("long"))))
+
+
+def _each(blocks: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1)
+
+
+def _block_pairs(members: DataFrame, others: Column) -> DataFrame:
+    """Send each member to the units in which its block meets the blocks ``others``."""
+    return members.select("component", "doc_id", "own", F.explode(others).alias("other")).select(
+        F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("unit"),
+        (F.col("own") > F.col("other")).cast("int").alias("side"),
+        "doc_id",
     )
-    pairs = crossing.select(
+
+
+def _pair_units(crossing: DataFrame) -> DataFrame:
+    """Single pairs between clusters are units of their own."""
+    return crossing.select(
         F.xxhash64("a", "b", F.lit("pair")).alias("unit"),
         F.explode(F.array(F.struct(F.lit(0).alias("side"), F.col("a").alias("doc_id")), F.struct(F.lit(1).alias("side"), F.col("b").alias("doc_id")))).alias("m"),
     ).select("unit", "m.side", "m.doc_id")
-    return spread.unionByName(pairs)
+
+
+def _rest_units(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Units for clusters of several blocks whose members aren't all connected yet.
+
+    Members outside the largest connected part meet each other and that part.  The part's
+    own members don't meet again.
+    """
+    parts = (
+        members.where("blocks > 1").select("component", "doc_id")
+        .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left")
+        .withColumn("part", F.coalesce("part", "doc_id"))
+    )
+    sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
+    largest = (
+        sizes.groupBy("component").agg(F.max(F.struct("n", "part")).alias("top"), F.sum("n").alias("n")).where("n > top.n")
+        .select("component", F.col("top.part").alias("main"), _blocks(F.col("n") - F.col("top.n")).alias("apart"), _blocks(F.col("top.n")).alias("together"))
+    )
+    placed = parts.join(largest, "component").withColumn("is_main", F.col("part") == F.col("main"))
+    away = placed.where("not is_main").withColumn("own", _block("apart"))
+    met = F.when(F.col("is_main"), F.struct(_each("apart").alias("a"), F.array(_block("together")).alias("b"))).otherwise(
+        F.struct(F.array(_block("apart")).alias("a"), _each("together").alias("b"))
+    )
+    across = (
+        placed.select("component", "doc_id", F.col("is_main").cast("int").alias("side"), met.alias("met"))
+        .select("component", "doc_id", "side", F.explode("met.a").alias("a"), "met.b")
+        .select("component", "doc_id", "side", "a", F.explode("b").alias("b"))
+        .select(F.xxhash64("component", "a", "b", F.lit("across")).alias("unit"), "side", "doc_id")
+    )
+    return _block_pairs(away, _each("apart")).unionByName(across)
 
 
 def _confirmer(percent: int, size: int):

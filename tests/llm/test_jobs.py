@@ -91,5 +91,7 @@ def test_pipeline_keeps_one_of_each_group(spark, corpus, monkeypatch):
         pytest.skip("TOKENIZER_DIR doesn't name a folder of tokenizers")
     monkeypatch.setattr(jobs, "GOOD", 0.0)  # too few labels to judge quality by
     monkeypatch.setattr(jobs, "TOXIC", 1.1)
-    kept = {r.doc_id for r in corpus_pipeline.run(spark, corpus).collect()}
+    rows = corpus_pipeline.run(spark, corpus).collect()
+    assert all(r.ids_sha256 == hashlib.sha256(" ".join(map(str, r.ids)).encode()).hexdigest() for r in rows)
+    kept = {r.doc_id for r in rows}
     assert 0 in kept and 3 not in kept and {1, 2, 4, 5} <= kept
