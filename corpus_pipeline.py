@@ -1,7 +1,8 @@
 """Turn raw documents into an encoded training corpus.
 
 Each stage reads what the one before it kept.  Its result is written to the shared
-checkpoint folder and read back, so a lost executor costs one stage's tasks at most.
+checkpoint folder and read back, so a lost executor costs one stage's tasks at most.  Only the
+last result stays there.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,5 +24,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     scratch = Scratch(spark, "corpus")
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for _, stage in STAGES:
-        docs = scratch.write(stage(spark, docs, sf_dir))
+        before, docs = docs, scratch.write(stage(spark, docs, sf_dir))
+        scratch.drop(before)
     return docs
