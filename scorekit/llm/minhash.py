@@ -107,14 +107,10 @@ def near_duplicates(
     members = scratch.write(_members(clusters))
     units = scratch.write(_first_units(members).unionByName(_pair_units(crossing)))
     links = confirmed(units.hint("shuffle_hash"))
-    groups = components(links, scratch)
-    rest = scratch.write(_rest_units(members, groups))
-    if not rest.isEmpty():
-        more = confirmed(rest)
-        known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
-        groups = components(known.unionByName(more), scratch)
-        scratch.drop(more)
-    scratch.drop(met, clusters, split, members, units, links, rest)
+    rest = scratch.write(_rest_units(members, links))
+    more = links.limit(0) if rest.isEmpty() else confirmed(rest)
+    groups = components(links.unionByName(more), scratch)
+    scratch.drop(met, clusters, split, members, units, links, rest, more)
     first = classes.select("set_id", "first_id").join(
         groups.withColumnRenamed("node", "first_id"), "first_id", "left"
     ).select("set_id", F.coalesce("component", "first_id").alias("group_id"))
@@ -225,16 +221,20 @@ def _pair_units(crossing: DataFrame) -> DataFrame:
     ).select("unit", "m.side", "m.doc_id")
 
 
-def _rest_units(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _rest_units(members: DataFrame, links: DataFrame) -> DataFrame:
     """Units for clusters of several blocks whose members aren't all connected yet.
 
     Members outside the largest connected part meet each other and that part.  The part's
-    own members don't meet again.
+    own members don't meet again.  Parts are told by following two links from each member,
+    as a first unit ties its texts to one of the first block, and that block's to its smallest.
+    Members that are connected in longer ways only meet once more.
     """
+    up = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("up"))
     parts = (
         members.where("blocks > 1").select("component", "doc_id")
-        .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left")
-        .withColumn("part", F.coalesce("part", "doc_id"))
+        .join(up, "doc_id", "left").withColumn("up", F.coalesce("up", "doc_id"))
+        .join(up.select(F.col("doc_id").alias("up"), F.col("up").alias("part")), "up", "left")
+        .select("component", "doc_id", F.coalesce("part", "up").alias("part"))
     )
     sizes = parts.groupBy("component", "part").agg(F.count("*").alias("n"))
     largest = (

@@ -89,8 +89,9 @@ def test_texts_sent_grow_in_proportion_to_a_group(spark):
         clusters = spark.range(1, n).selectExpr("id AS node", "0L AS component")
         members = minhash._members(clusters)
         assert minhash._first_units(members).count() < 2.3 * n
-        assert minhash._rest_units(members, clusters).count() == 0
-        apart = clusters.where("node % 500 <> 3")  # a few are left, and meet all others
+        links = clusters.selectExpr("component AS a", "node AS b")
+        assert minhash._rest_units(members, links).count() == 0
+        apart = links.where("b % 500 <> 3")  # a few are left, and meet all others
         assert n < minhash._rest_units(members, apart).count() < 2.3 * n
 
 
