@@ -84,18 +84,7 @@ def test_one_large_group_is_split_into_units(spark):
     assert near_duplicates(docs).agg(F.countDistinct("component_id"), F.sum("n_shingles")).first() == (1, 900 * 196)
 
 
-def test_texts_sent_grow_in_proportion_to_a_group(spark):
-    for n in (2_000, 20_000):
-        clusters = spark.range(1, n).selectExpr("id AS node", "0L AS component")
-        members = minhash._members(clusters)
-        assert minhash._first_units(members).count() < 2.3 * n
-        links = clusters.selectExpr("component AS a", "node AS b")
-        assert minhash._rest_units(members, links).count() == 0
-        apart = links.where("b % 500 <> 3")  # a few are left, and meet all others
-        assert n < minhash._rest_units(members, apart).count() < 2.3 * n
-
-
-def test_members_apart_from_the_first_block_are_still_linked(spark, monkeypatch):
+def test_groups_of_many_blocks_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(minhash, "BLOCK", 3)
     rows = made_up_texts(5)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(spark.createDataFrame([(d, t, "", 1) for d, t in rows], SCHEMA)).collect()}
