@@ -25,9 +25,24 @@ IDENTITY_TERMS: tuple[tuple[str, ...], ...] = (
 """Words that can stand for each other in a sentence; the first of each row names no group."""
 
 
+_TERMS = frozenset(term for group in IDENTITY_TERMS for term in group)
+
+
+def signs(text: str | None) -> np.ndarray:
+    """Sorted hashes of a text's distinct words and of their beginnings, 4 and 6 letters long.
+
+    Beginnings let the forms of an insult count together, also those never seen in training.
+    Identity terms have none, so that swapping a term changes one sign and nothing else.
+    """
+    words = set(plain_words(text))
+    free = words - _TERMS
+    starts = [{w[:k] + "-" for w in free if len(w) >= k} for k in (4, 6)]
+    return np.unique(word_hashes([*words, *starts[0], *starts[1]]))
+
+
 @dataclass
 class ToxicityModel:
-    """Weights of the words that matter, by their hashes in ascending order."""
+    """Weights of the signs that matter, by their hashes in ascending order."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -35,7 +50,7 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """Chance that a text is toxic; for a NULL or empty text, that of one without signs."""
-        found = np.unique(word_hashes(plain_words(text)))
+        found = signs(text)
         if len(self.words) and len(found):
             at = np.minimum(np.searchsorted(self.words, found), len(self.words) - 1)
             total = self.bias + self.weights[at[self.words[at] == found]].sum()
@@ -61,18 +76,18 @@ def train_toxicity(
 
     Without labels of both kinds every text scores 0.5.
     """
-    featurise = lambda text: (np.unique(word_hashes(plain_words(text))).view(np.int64),)
+    featurise = lambda text: (signs(text).view(np.int64),)
     fit = lambda sample: fit_toxicity([np.asarray(w, dtype=np.int64).view(np.uint64) for w in sample["words"]], sample["y"].to_numpy(dtype=np.float64), fairness)
     return fit_labelled(docs, labels, label, learn, limit, featurise, "words array<long>", fit)
 
 
 def fit_toxicity(texts: list[np.ndarray], y: np.ndarray, fairness: float = 10.0, rounds: int = 400) -> ToxicityModel:
-    """Logistic regression over the presence of words, regularised by counterfactuals.
+    """Logistic regression over the presence of ``signs``, regularised by counterfactuals.
 
     Each labelled text that has an identity term is also read with that term swapped for the
     others of its kind.  ``fairness`` weighs the squared change of score that the swaps
     cause, so that a term can't count as toxic because labelled insults often mention it.
-    Words enter if the classes differ in them by more than chance (3.5 standard errors).
+    Signs enter if the classes differ in them by more than chance (3.5 standard errors).
     """
     positives = int(y.sum()) if len(y) else 0
     if positives in (0, len(y)):

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorekit.llm import bpe, licenses, packing, quality, tiling, token_counts, toxicity, urls
-from scorekit.llm.words import plain_words, word_hashes
 
 DOCS = "doc_id long, text string, score string, item_id string"
 ODD = [None, "", " ", "a", "Don't <|endoftext|> İstanbul ΑΣ é\u0301 ½²3", "aaaa aaaaa  \n\n b\t c \x1c d", "日本語😀 " * 400, "x y " * 9000, "same", "same"]
@@ -42,8 +41,8 @@ def test_toxicity_learns_insults_and_not_groups(spark):
     assert all((r.s >= 0.7) == (r.doc_id % 4 == 0) for r in held_out)
     plain = model.score("the people next door are religious")
     assert abs(model.score("the people next door are muslim") - plain) < 0.05
-    words = [np.unique(word_hashes(plain_words(t))) for t in texts]
-    unfair = toxicity.fit_toxicity(words, np.array([float(k % 4 == 0) for k in range(600)]), fairness=0.0)
+    assert model.score("you blockheadedly person") >= 0.7 > model.score("you person")  # a form never seen in training
+    unfair = toxicity.fit_toxicity([toxicity.signs(t) for t in texts], np.array([float(k % 4 == 0) for k in range(600)]), fairness=0.0)
     assert unfair.score("muslim") > 5 * model.score("muslim")
     assert model.score(None) == model.score("") < 0.7
 
