@@ -83,7 +83,8 @@ def frequent_phrases(
 
     Tasks know frequent phrases by a table of ``filter_size`` bytes, whatever the size of the
     corpus.  It can take others for frequent, never the reverse; they cost time and drop out
-    at the end.  Between shards, only counts stay that are likely to matter: a phrase below
+    at the end.  A phrase that it takes for frequent before its parts is counted once those
+    are known.  Between shards, only counts stay that are likely to matter: a phrase below
     ``least / (2 shards)`` a shard is forgotten, and if it comes back, it counts as if it had
     just missed that.
     """
@@ -161,7 +162,7 @@ def _counter(since: np.ndarray, step: int, shards: int, longest: int):
             if step < shards:
                 yield _rows(0, n=[len(at)], lang=lang, phrase=[""])
             for size in range(1, longest + 1):
-                found = _when(since, keys)
+                found = np.maximum(_when(since, keys), start - 1)  # clashes may show a phrase before its parts
                 now = np.flatnonzero((found == _NEVER) & (start <= step) & (step < start + shards))
                 if len(now):
                     unique, first, n = np.unique(keys[now], return_index=True, return_counts=True)

@@ -62,6 +62,16 @@ def test_frequent_phrases_equal_counting_all(docs, shards, filter_size):
     assert got == {(lang, " ".join(w)): n for (lang, w), n in counts.items() if n >= 16} | {(lang, ""): n for lang, n in total.items()}
 
 
+def test_phrases_that_clash_with_others_are_counted_whole(spark):
+    """A small table that many frequent phrases fill takes some phrases for frequent before their parts."""
+    sentences = [" ".join(f"w{5 * k + i}" for i in range(5)) for k in range(300)]
+    rows = [(k, ".".join(random.Random(k).sample(sentences, 150)), "en") for k in range(48)]
+    counts, _ = every_phrase(rows)
+    table = spark.createDataFrame([(*r, "made up", 0, 0) for r in rows], SCHEMA).repartition(3)
+    got = {r.phrase: r.n for r in frequent_phrases(table, 8, filter_size=1 << 15).where("size > 0").collect()}
+    assert got == {" ".join(w): n for (_, w), n in counts.items() if n >= 8}
+
+
 def test_collocations_equal_brute_force(docs):
     rows, table = docs
     got = sorted(map(tuple, collocations(table, 8, top=25).collect()))
