@@ -15,7 +15,7 @@ from scorekit.llm.graph import components
 from scorekit.llm.store import Scratch
 from scorekit.llm.words import Forest, runs_of
 
-BLOCK, LEAST_BLOCKS = 20_000, 8
+BLOCK, LEAST_BLOCKS = 50_000, 8
 """Most vectors of one block, and the blocks into which smaller tables are cut.  A task compares
 two blocks at a time, and a vector may be sent once for each block, so few large ones are best
 as long as every core has some."""
@@ -25,6 +25,9 @@ MOST_CELLS, SAMPLE = 2_048, 20_000
 
 _SLACK = 1e-6
 
+_WHOLE = 64
+"""Points up to which a node isn't split."""
+
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """Link all vectors whose cosine is at least ``cosine``, exactly, in double precision.
@@ -43,7 +46,8 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.95, id_col: str = "vec_id
     3. A class is sent to another cell's blocks only if its distance from the centre is within
        the cell's covering radius plus the threshold distance; no other can hold a match.
     4. For each pair of blocks, a task builds the lower levels, with halving radii, and
-       walks both trees together, leaving out node pairs that are too far apart.  It returns
+       walks both trees together, leaving out node pairs that are too far apart.  Nodes whose
+       points a smaller radius would leave alone are compared by products.  It returns
        one row per linked vector with its number of links and its group, never the pairs.
     """
     scratch = Scratch(vectors.sparkSession, "near-vectors")
@@ -157,23 +161,25 @@ def _spread(points: np.ndarray, k: int) -> list[int]:
 class CoverTree:
     """Levels of nodes over a block of unit vectors.
 
-    Every level has half the radius of the one above.  Its centres are farther apart than
-    its radius, every point lies within that of its node's centre, and each node lies within
-    one node of the level above.  ``reach`` is a node's covering radius as measured.
+    The first level is one node with all points, and each further one has half the radius of
+    the one above.  Its centres are farther apart than its radius, every point lies within
+    that of its node's centre, and each node lies within one node of the level above.
+    ``reach`` is a node's covering radius as measured.  A node stays whole if it is small, or
+    if most of its points would become centres: comparing those costs as much as all points.
     """
 
     def __init__(self, points: np.ndarray, lowest: float):
-        self.points = points
+        self.points, self.rough = points, points.astype(np.float32)
         self.levels: list[tuple[np.ndarray, np.ndarray, list[np.ndarray]]] = []
-        nodes, radius = [np.arange(len(points))], 1.0
+        nodes, radius = [np.arange(len(points))], 2.0
         while True:
-            nodes = [part for node in nodes for part in (self._cover(node, radius) if len(node) > 1 else [node])]
             centres = np.array([node[0] for node in nodes])
-            reach = np.array([0.0 if len(node) == 1 else _distance(points[node], points[node[:1]]).max() for node in nodes])
+            reach = np.array([_distance(points[node], points[node[:1]]).max() for node in nodes])
             self.levels.append((centres, reach, nodes))
             radius /= 2
-            if radius < lowest or len(nodes) == len(points):
+            if radius < lowest:
                 return
+            nodes = [part for node in nodes for part in (self._cover(node, radius) if len(node) > _WHOLE else [node])]
 
     def _cover(self, node: np.ndarray, radius: float) -> list[np.ndarray]:
         """Split a node's points among centres; each part begins with its centre."""
@@ -197,6 +203,8 @@ class CoverTree:
                     free &= ~mine
                     new.append(some[left[i]])
             centres = np.concatenate([centres, np.array(new, dtype=np.int64)])
+            if 2 * len(centres) > k + len(some):
+                return [node]
             owner[k : k + 512] = near
         order = np.argsort(owner, kind="stable")  # a centre comes before the points it covers
         return np.split(node[order], np.flatnonzero(np.diff(owner[order])) + 1)
@@ -209,19 +217,27 @@ def link_blocks(left: pd.DataFrame, right: pd.DataFrame, cosine: float, reach: f
     y = x if same else CoverTree(_stack(right["unit"]), reach)
     ids = left["first_id"].to_numpy() if same else np.concatenate([left["first_id"], right["first_id"]])
     counts = (left["n"].to_numpy(), right["n"].to_numpy())
+    least = cosine - _SLACK - 2 * x.points.shape[1] * np.finfo(np.float32).eps  # single precision errs by less
     links, forest, shift = np.zeros(len(ids), dtype=np.int64), Forest(len(ids)), 0 if same else len(left)
 
     def compare(a: np.ndarray, b: np.ndarray) -> None:
-        """Compare all points of two nodes."""
+        """Compare all points of two nodes, in double precision where single finds a link possible."""
+        rough = y.rough[b].T
         for some in _parts(a, len(b)):
-            hit = x.points[some] @ y.points[b].T >= cosine
+            near = x.rough[some] @ rough >= least
+            rows = np.flatnonzero(near.any(axis=1))
+            if not len(rows):
+                continue
+            columns = np.flatnonzero(near[rows].any(axis=0))
+            some, others = some[rows], b[columns]
+            hit = x.points[some] @ y.points[others].T >= cosine
             if same:
-                hit &= some[:, None] != b[None, :]
-            links[some] += hit @ counts[1][b]
+                hit &= some[:, None] != others[None, :]
+            links[some] += hit @ counts[1][others]
             if not same:
-                links[b + shift] += counts[0][some] @ hit
+                links[others + shift] += counts[0][some] @ hit
             for i in np.flatnonzero(hit.any(axis=1)):
-                for j in {forest.find(int(j)) for j in np.unique(forest.root[b[hit[i]] + shift])}:
+                for j in {forest.find(int(j)) for j in np.unique(forest.root[others[hit[i]] + shift])}:
                     forest.join(int(some[i]), j)
 
     def walk(level: int, inside_x: np.ndarray, inside_y: np.ndarray) -> None:
