@@ -51,26 +51,38 @@ def test_set_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("suspect", F.coalesce(F.col("majority_label") != F.col("class_label"), F.lit(False)))
 
 
-MODELS_AT_ONCE, ANSWERS_AT_ONCE = 1_000, 1_000_000
-"""Models of a block, and answers that one task compares, about."""
+MODELS_AT_ONCE, ANSWERS_AT_ONCE, LEAST_BLOCKS = 1_000, 2_000_000, 8
+"""Fewest models of a block in large tables, most answers of a block in one task, about, and the
+blocks into which smaller tables are cut."""
+
+_CELLS = 1 << 21  # pairs that are counted at a time
 
 
 def model_pair_comparison(spark: SparkSession, data_dir: str, z: float = 1.96) -> DataFrame:
     """Pairs of models of which one is significantly better on the examples that both answered,
     by McNemar's test without correction.
 
-    Models are dealt into blocks.  Each pair of blocks is compared by matrix products over a
-    share of the examples, and the counts of all shares are added up.  So an example that many
-    models answered gives no row per pair, and an answer is sent once for each block.
+    Models are dealt into blocks, and a task compares all answers of two blocks.  So it knows
+    its pairs' final counts and returns only those that pass the test; most pairs share an
+    example or two.  An answer is sent once for each block, packed with the others of its
+    model.  Only if a few models have more answers than a task can take are the examples dealt
+    into shares too, and the counts of all shares added up.
     """
     marked = materialize(_marked(spark, data_dir))
-    n_answers, n_models = marked.agg(F.count(F.lit(1)), F.count_distinct("model_id")).first()
-    blocks = max(1, -(-n_models // MODELS_AT_ONCE))
-    shares = max(1, -(-2 * n_answers // (blocks * ANSWERS_AT_ONCE)))
+    per_model = marked.groupBy("model_id").agg(F.count(F.lit(1)).alias("n"))
+    n_answers, n_models, most = per_model.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
+    blocks = max(1, min(-(-n_models // MODELS_AT_ONCE), max(LEAST_BLOCKS, -(-n_answers // ANSWERS_AT_ONCE))))
+    shares = max(1, -(-max(n_answers // blocks, most) // ANSWERS_AT_ONCE))
+    packed = marked.groupBy("model_id", F.pmod(F.xxhash64("example_id"), F.lit(shares)).alias("share")).agg(
+        F.collect_list(F.when(F.col("correct"), F.col("example_id"))).alias("solved"), F.collect_list(F.when(~F.col("correct"), F.col("example_id"))).alias("failed"))
     own, other = F.pmod(F.xxhash64("model_id"), F.lit(blocks)), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    sent = marked.withColumn("own", own.cast("int")).withColumn("other", other).withColumns({
-        "low": F.least("own", "other"), "high": F.greatest("own", "other"), "share": F.pmod(F.xxhash64("example_id"), F.lit(shares))})
-    parts = sent.groupBy("low", "high", "share").applyInPandas(_compare, "a long, b long, n_shared long, only_a long, only_b long")
+    sent = packed.withColumn("own", own.cast("int")).withColumn("other", other).withColumns({"low": F.least("own", "other"), "high": F.greatest("own", "other")})
+    least = z if shares == 1 else 0.0
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _compare(rows, least)
+
+    parts = sent.groupBy("low", "high", "share").applyInPandas(compare, "a long, b long, n_shared long, only_a long, only_b long")
     pairs = parts.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ("n_shared", "only_a", "only_b")])
     first = F.col("only_a") > F.col("only_b")
     more, less = F.greatest("only_a", "only_b"), F.least("only_a", "only_b")
@@ -80,24 +92,64 @@ def model_pair_comparison(spark: SparkSession, data_dir: str, z: float = 1.96) -
     ).where(F.col("z") >= z)
 
 
-def _compare(rows: pd.DataFrame) -> pd.DataFrame:
-    """For each two models of different blocks, or of the same one if there is just one."""
-    models, model = np.unique(rows["model_id"], return_inverse=True)
-    example, correct = pd.factorize(rows["example_id"])[0], rows["correct"].to_numpy(dtype=bool)
-    shared, better = np.zeros((2, len(models), len(models)), dtype=np.int64)
-    order, step = np.argsort(example, kind="stable"), 2048
-    for k in range(0, example.max() + 1, step):
-        some = order[slice(*np.searchsorted(example, [k, k + step], sorter=order))]
-        right, wrong = np.zeros((2, len(models), step), dtype=np.float32)
-        right[model[some], example[some] - k] = correct[some]
-        wrong[model[some], example[some] - k] = ~correct[some]
-        shared += ((right + wrong) @ (right + wrong).T).astype(np.int64)
-        better += (right @ wrong.T).astype(np.int64)
-    block = np.zeros(len(models), dtype=np.int64)
-    block[model] = rows["own"]
-    apart = (block[:, None] != block) | (rows["low"].iloc[0] == rows["high"].iloc[0])
-    a, b = np.nonzero(np.triu(apart & (shared > 0), 1))
-    return pd.DataFrame({"a": models[a], "b": models[b], "n_shared": shared[a, b], "only_a": better[a, b], "only_b": better[b, a]})
+def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Counts for each two models of different blocks, or of the same one if there is just one.
+
+    Leaves out pairs that share no example or can't reach a z of ``least``.  Examples that many
+    of the models answered are counted by matrix products, the others answer by answer.
+    """
+    ids, low, high = rows["model_id"].to_numpy(), *[np.flatnonzero(rows["own"] == rows[c]) for c in ("low", "high")]
+    lists = [*rows["solved"], *rows["failed"]]
+    example = pd.factorize(np.concatenate(lists))[0]
+    model = np.repeat(np.tile(np.arange(len(ids)), 2), [len(some) for some in lists])
+    solved = (np.arange(len(model)) < sum(map(len, rows["solved"]))).astype(np.int64)
+
+    def side(members: np.ndarray, order_by: int) -> tuple[np.ndarray, ...]:
+        """Place in ``members``, example and mark of their answers, ordered by one of these."""
+        place = np.full(len(ids), -1)
+        place[members] = np.arange(len(members))
+        some = np.flatnonzero(place[model] >= 0)
+        found = place[model[some]], example[some], solved[some]
+        order = np.argsort(found[order_by], kind="stable")
+        return tuple(x[order] for x in found)
+
+    (xm, xe, xs), (ym, ye, ys) = side(low, 0), side(high, 1)
+    n_examples, width = example.max() + 1, len(high)
+    answered = np.bincount(ye, minlength=n_examples)
+    begin = np.cumsum(answered) - answered
+    common = np.bincount(xe, minlength=n_examples) * answered * 50 > len(low) * width
+    column = np.cumsum(common) - 1
+    out, step = [], max(1, _CELLS // width)
+    for k in range(0, len(low), step):
+        mine = slice(*np.searchsorted(xm, [k, k + step]))
+        m, e, s = xm[mine] - k, xe[mine], xs[mine]
+        height = min(step, len(low) - k)
+        counts = np.zeros((height * width, 4), dtype=np.int64)  # by mark of the first model, then of the second
+        rare = np.flatnonzero(~common[e] & (answered[e] > 0))
+        until = np.cumsum(answered[e[rare]])
+        for some in np.split(rare, np.searchsorted(until, np.arange(_CELLS, until[-1], _CELLS)) if len(rare) else []):
+            n = answered[e[some]]
+            at = np.arange(n.sum()) + np.repeat(begin[e[some]] - np.cumsum(n) + n, n)
+            counts += np.bincount(np.repeat(m[some] * width * 4 + 2 * s[some], n) + ym[at] * 4 + ys[at], minlength=counts.size).reshape(-1, 4)
+        for c in range(0, common.sum(), 2048):
+            x, y = (_marks(*a, c) for a in ((m, np.where(common[e], column[e], -1), s, height), (ym, np.where(common[ye], column[ye], -1), ys, width)))
+            only_x, only_y, both = (p.ravel().astype(np.int64) for p in (x[1] @ y[0].T, x[0] @ y[1].T, x.sum(axis=0) @ y.sum(axis=0).T))
+            counts += np.stack([both - only_x - only_y, only_y, only_x, np.zeros_like(both)], axis=1)
+        pair = np.flatnonzero(np.maximum(counts[:, 1], counts[:, 2]) >= least * least - 1e-6)  # z is at most the root of the larger
+        counts, (a, b) = counts[pair], np.divmod(pair, width)
+        shared, only_a, only_b = counts.sum(axis=1), counts[:, 2], counts[:, 1]
+        keep = (shared > 0) & (np.abs(only_a - only_b) >= least * np.sqrt(only_a + only_b) - 1e-6)
+        if rows["low"].iloc[0] == rows["high"].iloc[0]:
+            keep &= ids[low[a + k]] < ids[high[b]]  # the same way round in every share
+        out.append(np.stack([ids[low[a + k]], ids[high[b]], shared, only_a, only_b])[:, keep])
+    return pd.DataFrame(np.concatenate(out, axis=1).T if out else [], columns=["a", "b", "n_shared", "only_a", "only_b"])
+
+
+def _marks(model: np.ndarray, column: np.ndarray, solved: np.ndarray, n: int, start: int) -> np.ndarray:
+    """Failed and solved examples of ``n`` models, as two matrices of 2048 columns from ``start``."""
+    marks, some = np.zeros((2, n, 2048), dtype=np.float32), (column >= start) & (column < start + 2048)
+    marks[solved[some], model[some], column[some] - start] = 1
+    return marks
 
 
 def model_ability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from scorekit.plans import answers, curves, metrics
@@ -105,6 +106,26 @@ def test_pairs_equal_brute_force_in_any_blocks(spark, many_answers, monkeypatch)
     assert rows(answers.model_pair_comparison(spark, folder)) == sorted(expected, key=lambda r: str((*r[:5], "")))
 
 
+def test_a_task_returns_only_pairs_that_can_pass():
+    """Models that share few examples, drawn at random, besides two examples that all answered."""
+    draw = np.random.default_rng(3)
+    answered = draw.random((300, 400)) < 0.04
+    answered[:, :2] = True
+    solved = answered & (draw.random((300, 400)) < np.linspace(0, 1, 300)[:, None])
+    table = pd.DataFrame({
+        "model_id": np.arange(300) * 7, "own": np.arange(300) % 2, "low": 0, "high": 1,
+        "solved": [np.flatnonzero(x) for x in solved], "failed": [np.flatnonzero(x) for x in answered & ~solved]})
+    expected = set()
+    for a in range(0, 300, 2):
+        for b in range(1, 300, 2):
+            both = answered[a] & answered[b]
+            more, less = int((both & solved[a] & ~solved[b]).sum()), int((both & solved[b] & ~solved[a]).sum())
+            if more != less and abs(more - less) >= 1.5 * (more + less) ** 0.5:
+                expected.add((a * 7, b * 7, int(both.sum()), more, less))
+    got = list(answers._compare(table, 1.5).itertuples(index=False, name=None))
+    assert 0 < len(got) < 150 * 150 / 2 and len(set(got)) == len(got) and set(got) == expected
+
+
 def test_abilities_are_at_the_maximum(spark, many_answers):
     folder, marks = many_answers
     got = answers.model_ability(spark, folder).orderBy("model_id").collect()
