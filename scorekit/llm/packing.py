@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,11 +17,7 @@ BLOCK_IDS = 1 << 16
 
 _BLOCKS = "shard int, block int, width int, n_ids long, doc_ids array<long>, ends array<long>, packed binary"
 
-_PIECE = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|\s+")
-"""White space with the word after it.  A byte-level tokenizer never joins across the start
-of white space, so the ids of a text are those of its pieces."""
-
-_PIECES_KEPT, _TEXTS_AT_ONCE = 800_000, 1_000
+_PIECES_KEPT, _CHARACTERS_AT_ONCE = 800_000, 1 << 24
 
 
 def pack_ids(ids: np.ndarray, width: int) -> bytes:
@@ -97,40 +92,65 @@ def read_token_ids(
     return blocks.join(placed, ["shard", "block"]).mapInPandas(unpack, f"doc_id long, start long, n_tokens long, {column}")
 
 
-class PieceCoder:
-    """Encodes texts piece by piece, remembering the ids of pieces as bytes.
+def split_pieces(texts: Iterable[str]) -> tuple[pa.LargeStringArray, np.ndarray]:
+    """Cut texts into pieces that a byte-level tokenizer encodes independently of each other.
 
-    Most pieces of a corpus never return.  So one is remembered only when it's met again after
-    the first few texts with it, which a small table of bytes tells, now and then wrongly.
+    Such a tokenizer never joins a space to a character before it that isn't white space, nor
+    a comma or full stop to a letter before it.  Returns the pieces of all texts, and the
+    position among them at which each text begins, with the end of the last.
     """
+    column = pa.array(texts, type=pa.large_string())
+    _, offsets, characters = column.buffers()
+    ends = np.frombuffer(offsets, dtype=np.int64)[: len(column) + 1]
+    data = np.frombuffer(characters or b"", dtype=np.uint8)[: ends[-1]]
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    at = np.flatnonzero(data[2:] == ord(" ")) + 2
+    before = data[at - 1]
+    # White space beyond ASCII has one of these bytes before its last; few other characters have.
+    wide = (before >= 0x80) & np.isin(data[at - 2], [0xC2, 0x80, 0x81, 0x9A])
+    cut[at[(before > ord(" ")) & ~wide]] = True
+    at = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    cut[at[(data[at - 1] | 0x20) - ord("a") < 26]] = True
+    cut[ends] = True
+    edges = np.flatnonzero(cut)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), characters])
+    return pieces, np.searchsorted(edges, ends)
+
+
+class PieceCoder:
+    """Encodes texts by their distinct pieces, remembering the ids of pieces as bytes."""
 
     def __init__(self, tokenizer_file: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         self.largest = max(self._tokenizer.get_vocab().values())
         self._known: dict[str, bytes] = {}
-        self._met = bytearray(1 << 22)
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def encode(self, texts: Iterable[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        split = [_PIECE.findall(t) for t in texts]
-        pieces = set().union(*split)
+        pieces, ends = split_pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn([p for p in distinct if p not in self._known])
+        ids = [self._known[p] for p in distinct]
         if len(self._known) > _PIECES_KEPT:  # what these texts don't need is encoded again when it returns
-            self._known = {p: self._known[p] for p in pieces & self._known.keys()}
-        new = list(pieces - self._known.keys())
-        for k in range(0, len(new), 10_000):
-            some = new[k : k + 10_000]
-            encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update(zip(some, (array("I", e.ids).tobytes() for e in encoded), strict=True))
-        ids = [np.frombuffer(b"".join(map(self._known.__getitem__, s)), dtype=np.uint32) for s in split]
-        for piece in new:
-            at = hash(piece) & len(self._met) - 1
-            if not self._met[at]:
-                self._met[at] = 1
-                del self._known[piece]
-        return ids
+            self._known = dict(zip(distinct, ids, strict=True))
+        table = pa.LargeListArray.from_arrays(np.cumsum([0, *map(len, ids)]) // 4, np.frombuffer(b"".join(ids), dtype=np.uint32))
+        found = table.take(coded.indices)
+        ends, values = found.offsets.to_numpy()[ends], found.values.to_numpy()
+        return [values[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)]
+
+    def _learn(self, pieces: list[str]) -> None:
+        for k in range(0, len(pieces), 10_000):
+            some = pieces[k : k + 10_000]
+            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype=np.uint32).tobytes()
+            ends = 4 * np.searchsorted(encoded.word_ids, np.arange(len(some) + 1))
+            self._known.update((p, ids[a:b]) for p, a, b in zip(some, ends[:-1].tolist(), ends[1:].tolist(), strict=True))
 
 
 @lru_cache(maxsize=1)
@@ -152,8 +172,8 @@ def _packer(tokenizer_file: str, end_id: int):
         def closed() -> pd.DataFrame:
             return pd.DataFrame([(shard, block, width, count, doc_ids, ends, pack_ids(np.concatenate(held), width))], columns=[c.split()[0] for c in _BLOCKS.split(", ")])
 
-        for batch in (b[k : k + _TEXTS_AT_ONCE] for b in batches for k in range(0, len(b), _TEXTS_AT_ONCE)):
-            for doc_id, ids, shard in zip(batch["doc_id"], coder.encode(batch["text"].tolist()), batch["shard"], strict=True):
+        for batch in (part for b in batches for _, part in b.groupby(b["text"].str.len().cumsum() // _CHARACTERS_AT_ONCE)):
+            for doc_id, ids, shard in zip(batch["doc_id"], coder.encode(batch["text"]), batch["shard"], strict=True):
                 ids = np.concatenate([ids, end])
                 held.append(ids)
                 count += len(ids)

@@ -175,6 +175,19 @@ def test_token_files_hold_what_the_library_gives(spark, tokenizer_dir, out_dir):
     assert [r.start for r in got] == np.cumsum([0, *map(len, expected)])[:-1].tolist()
 
 
+def test_pieces_are_encoded_once_and_as_in_whole_texts(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    file = f"{tokenizer_dir}/byte_bpe_50k.json"
+    library, coder, rnd = Tokenizer.from_file(file), packing.PieceCoder(file), random.Random(4)
+    parts = [*" \n\t\x1c\x85\xa0\u2009\u205f\u3000\x00aBéЖ日😀'.,1½", " ", " ", "  ", " the", "'s", "...", "<|endoftext|>", "<|endof"]
+    texts = ["", " ", ".", *("".join(rnd.choices(parts, k=rnd.randint(0, 14))) for _ in range(5000)), ""]
+    expected = [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids.tolist() for ids in coder.encode(texts)] == expected
+    coder._tokenizer = None  # from here on, all ids come from memory
+    assert [ids.tolist() for ids in coder.encode(texts[::-1])] == expected[::-1]
+
+
 def test_bpe_equals_the_library(spark, tokenizer_dir):
     from tokenizers import Tokenizer
 
