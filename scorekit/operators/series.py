release_status_history: move each run once to put it in order

Symptom: Finding periods of unchanged release decisions shuffled 403 MB for 0.06 GB of input.
Evidence: Every model was split into hours although most hours held a single run. So numbering shuffled the runs for the hourly counts, for a join with them and for the window, and two self-joins on position then shuffled runs and periods again.
Fix: sequence_within orders models of up to 100,000 runs whole, in one window, and splits only larger ones by hour. It also returns columns of the rows before and after, which replaces the self-joins.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 755 -> 601 s, shuffle 4.05 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 336 -> 168 MB; at 6 GB of input CPU 2900 -> 2103 s, shuffle 23.23 -> 8.26 GB, spill 0.00 -> 0.00 GB, read 2.47 -> 2.47 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 369 -> 336 MB; with hot keys, at 1 GB of input CPU 657 -> 556 s, shuffle 3.84 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 6 -> 9 s, peak JVM execution memory of a task 336 -> 168 MB.

@@ -1,9 +1,9 @@
 """Ordered series: epoch numbering, score maps, learning curves and plateaus.
 
 Spark needs an explicit order where a list has positions.  Per-training-run windows are
-small (one run has at most a few hundred epochs).  Per-model sequences are not: one model
-can hold a large share of all runs, so :func:`sequence_within` splits each model's rows into
-time buckets, numbers rows inside a bucket, and adds the row counts of earlier buckets.
+small (one run has at most a few hundred epochs).  Per-model sequences need not be: one model
+can hold a large share of all runs, so :func:`sequence_within` splits the rows of large models
+into time buckets, numbers rows inside a bucket, and adds the row counts of earlier buckets.
 """
 
 from __future__ import annotations
@@ -15,46 +15,88 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorekit.operators.joins import join_small
 from scorekit.session import materialize
 
 #: Width of the time buckets that split one key's rows (one hour, in microseconds).
 BUCKET_MICROS = 3_600_000_000
+#: Most rows of one key that are put in order as a whole; larger keys are split by time.
+WHOLE_KEY_ROWS = 100_000
 
 
 def sequence_within(df: DataFrame, by: Sequence[str], ts: str, ties: Sequence[str],
                     running_max: str | None = None, bucket_micros: int = BUCKET_MICROS,
-                    seq: str = "seq", best: str = "best_so_far") -> DataFrame:
+                    seq: str = "seq", best: str = "best_so_far", neighbours: Sequence[str] = (),
+                    whole_key_rows: int = WHOLE_KEY_ROWS) -> DataFrame:
     """Add ``seq``, the 1-based position of each row within ``by`` ordered by ``ts`` then
-    ``ties``; with ``running_max``, also ``best``, the running maximum of that column.
+    ``ties``; with ``running_max``, also ``best``, the running maximum of that column; with
+    ``neighbours``, also ``before_<column>`` and ``after_<column>``: those columns of the rows
+    next to it, NULL at the ends.
 
-    The order is split into buckets of ``bucket_micros`` of ``ts``.  Per-bucket counts
-    and maxima form a small table whose prefix sums give each bucket's offset, so no task
-    ever holds more than one bucket of a key, however large the key is.
+    Keys of up to ``whole_key_rows`` rows are put in order as a whole, which moves each row
+    only once.  Larger keys are split into buckets of ``bucket_micros`` of ``ts``, so no task
+    ever holds more than one bucket of them, however large they are.
     """
-    by = list(by)
-    # Both the per-bucket counts and the numbering read the keyed rows; writing them once to
-    # the checkpoint folder keeps the input (often itself a shuffle) from being computed twice.
-    keyed = materialize(df.withColumn("_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros))))
+    by, order = list(by), [F.col(ts), *[F.col(c) for c in ties]]
+    # Both the counts and the numbering read the rows; writing them once to the checkpoint
+    # folder keeps the input (often itself a shuffle) from being computed twice.
+    rows = materialize(df)
+    counts = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    # One key per ``whole_key_rows`` rows of input at most.
+    large = materialize(counts.where(F.col("_n") > whole_key_rows).select(*by))
+    if large.isEmpty():
+        return _in_order(rows, by, order, running_max, seq, best, neighbours)
+    whole = join_small(rows, large, by, "left_anti", null_safe=True)
+    split = join_small(rows, large, by, "left_semi", null_safe=True).withColumn(
+        "_bucket", F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_micros)))
+    return _in_order(whole, by, order, running_max, seq, best, neighbours).unionByName(
+        _in_order_by_bucket(split, by, order, running_max, seq, best, neighbours))
+
+
+def _in_order(df: DataFrame, by: list[str], order: list[Column], running_max: str | None,
+              seq: str, best: str, neighbours: Sequence[str]) -> DataFrame:
+    """The columns of :func:`sequence_within`, from one window per key."""
+    w = Window.partitionBy(*by).orderBy(*order)
+    out = df.withColumn(seq, F.row_number().over(w).cast("long"))
+    if running_max:
+        out = out.withColumn(best, F.max(running_max).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return out.withColumns({f"before_{c}": F.lag(c).over(w) for c in neighbours}
+                           | {f"after_{c}": F.lead(c).over(w) for c in neighbours})
+
+
+def _in_order_by_bucket(df: DataFrame, by: list[str], order: list[Column], running_max: str | None,
+                        seq: str, best: str, neighbours: Sequence[str]) -> DataFrame:
+    """The columns of :func:`sequence_within` for keys split by ``_bucket``.
+
+    Rows are put in order inside their bucket.  Windows over a table with one row per bucket
+    give what a bucket takes over from those around it: counts, maxima and end rows.
+    """
+    keys = [*by, "_bucket"]
     aggs = [F.count(F.lit(1)).alias("_n")]
     if running_max:
-        aggs.append(F.max(running_max).alias("_bmax"))
-    per_bucket = keyed.groupBy(*by, "_bucket").agg(*aggs)
-    before = Window.partitionBy(*by).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offset_cols = [F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")]
+        aggs.append(F.max(running_max).alias("_max"))
+    for c in neighbours:
+        aggs += [F.min_by(c, F.struct(*order)).alias(f"_first_{c}"), F.max_by(c, F.struct(*order)).alias(f"_last_{c}")]
+    buckets = Window.partitionBy(*by).orderBy("_bucket")
+    earlier = buckets.rowsBetween(Window.unboundedPreceding, -1)
+    outside = {"_n": F.col("_n"), "_offset": F.coalesce(F.sum("_n").over(earlier), F.lit(0))}
     if running_max:
-        offset_cols.append(F.max("_bmax").over(before).alias("_prior_max"))
-    keys = [*by, "_bucket"]
-    offsets = per_bucket.select(*keys, *offset_cols).withColumnsRenamed({k: f"_of_{k}" for k in keys})
+        outside["_prior_max"] = F.max("_max").over(earlier)
+    for c in neighbours:
+        outside |= {f"_before_{c}": F.lag(f"_last_{c}").over(buckets), f"_after_{c}": F.lead(f"_first_{c}").over(buckets)}
+    around = df.groupBy(*keys).agg(*aggs).select(
+        *[F.col(k).alias(f"_of_{k}") for k in keys], *[c.alias(name) for name, c in outside.items()])
     # Rows with a NULL key or time are a group of their own and keep their place in the order.
     same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys])
-    joined = keyed.join(offsets, same).drop(*[f"_of_{k}" for k in keys])
-    w = Window.partitionBy(*by, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in ties])
-    out = joined.withColumn(seq, (F.row_number().over(w) + F.col("_offset")).cast("long"))
+    inside = _in_order(df, keys, order, running_max, seq, best, neighbours)
+    out = inside.join(around, same).drop(*[f"_of_{k}" for k in keys])
+    whole = {seq: F.col(seq) + F.col("_offset")}
     if running_max:
-        upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = out.withColumn(best, F.greatest(F.max(running_max).over(upto), F.col("_prior_max")))
-        out = out.drop("_prior_max")
-    return out.drop("_bucket", "_offset")
+        whole[best] = F.greatest(best, "_prior_max")
+    for c in neighbours:
+        whole[f"before_{c}"] = F.when(F.col(seq) == 1, F.col(f"_before_{c}")).otherwise(F.col(f"before_{c}"))
+        whole[f"after_{c}"] = F.when(F.col(seq) == F.col("_n"), F.col(f"_after_{c}")).otherwise(F.col(f"after_{c}"))
+    return out.withColumns(whole).drop("_bucket", *outside)
 
 
 def number_epochs(df: DataFrame, order_by: Sequence[str], by: Sequence[str] = (),

@@ -2,8 +2,7 @@
 their training curves, and example by example.
 
 A model can hold a large share of all runs, so runs are put in order by
-:func:`~scorekit.operators.series.sequence_within`, and neighbours meet in a join on model
-and position.  No task ever holds all runs of a model.
+:func:`~scorekit.operators.series.sequence_within`, which spreads large models over tasks.
 """
 
 from __future__ import annotations
@@ -82,15 +81,15 @@ def release_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     with the number of runs and the time at which the next period began."""
     cur = clean_current_runs(read_table(spark, data_dir, "eval_runs"), latency=True).select(
         "run_id", "model_id", "ts", gates.release_gate(F.col("accuracy"), F.col("latency_ms")).alias("gate"))
-    ordered = materialize(sequence_within(cur, ["model_id"], "ts", ["run_id"]))
-    before = ordered.select("model_id", (F.col("seq") + 1).alias("seq"), F.col("gate").alias("_before"))
-    first = ordered.join(before, ["model_id", "seq"], "left").where(~F.col("gate").eqNullSafe(F.col("_before"))).drop("_before")
-    periods = materialize(sequence_within(first, ["model_id"], "ts", ["run_id"], seq="period"))
-    after = periods.select("model_id", (F.col("period") - 1).alias("period"), F.col("ts").alias("valid_to"), F.col("seq").alias("_next"))
+    known = F.col("model_id").isNotNull()  # a run without a model stands alone, with no neighbours
+    ordered = materialize(sequence_within(cur, ["model_id"], "ts", ["run_id"], neighbours=["gate"]).select(
+        "model_id", "run_id", "ts", "gate", "seq", F.when(known, F.col("before_gate")).alias("_before")))
+    first = ordered.where(~F.col("gate").eqNullSafe(F.col("_before"))).drop("_before")
+    periods = sequence_within(first, ["model_id"], "ts", ["run_id"], seq="period", neighbours=["ts", "seq"])
     totals = ordered.groupBy("model_id").agg(F.max("seq").alias("_runs"))
-    return join_small(periods.join(after, ["model_id", "period"], "left"), totals, "model_id", small_is_derived=True).select(
-        "model_id", "period", "gate", (F.coalesce("_next", F.col("_runs") + 1) - F.col("seq")).alias("n_runs"),
-        F.col("ts").alias("valid_from"), "valid_to")
+    return join_small(periods, totals, "model_id", small_is_derived=True).select(
+        "model_id", "period", "gate", (F.coalesce(F.when(known, F.col("after_seq")), F.col("_runs") + 1) - F.col("seq")).alias("n_runs"),
+        F.col("ts").alias("valid_from"), F.when(known, F.col("after_ts")).alias("valid_to"))
 
 
 def accuracy_latency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -66,6 +66,14 @@ def test_history_joins_runs_with_the_same_decision(spark, tables):
         (1, 1, "ship it", 2, day(0), day(2)), (1, 2, "too slow", 1, day(2), day(3)), (1, 3, "keep training", 2, day(3), None)]
 
 
+def test_runs_without_a_model_have_no_runs_before_them(spark, tmp_path):
+    runs = [(n, None, *run(n, "qa", 0.9, 50, 90 - 40 * n, day(n))[2:]) for n in (0, 1)]
+    spark.createDataFrame(runs, SCHEMAS["eval_runs"]).write.parquet(f"{tmp_path}/eval_runs.parquet")
+    assert comparisons.accuracy_regressions(spark, str(tmp_path)).collect() == []
+    assert rows(comparisons.release_status_history(spark, str(tmp_path)).drop("model_id")) == [
+        (1, "ship it", None, day(0), None), (2, "ship it", None, day(1), None)]
+
+
 def test_frontier_keeps_unbeaten_runs_of_each_task(spark, tables):
     assert rows(comparisons.accuracy_latency_frontier(spark, tables)) == [(1, "qa", 1, 0.9, 50), (5, None, 1, 0.5, 40)]
 

@@ -201,6 +201,27 @@ def test_sequence_within_matches_a_plain_window(spark):
     assert got == expected
 
 
+@pytest.mark.parametrize("whole_key_rows", [100, 3, 0])
+def test_sequence_within_is_the_same_for_whole_and_split_keys(spark, whole_key_rows):
+    # Key, hour, id and value: one key fills several hours, and keys and times may be missing.
+    rows = [(1, 0, 1, 0.5), (1, 0, 2, 0.4), (1, 5, 3, None), (1, 5, 9, 0.9), (1, 7, 4, None), (1, None, 5, 0.1),
+            (None, 2, 6, 0.3), (None, 9, 7, 0.2), (2, 1, 8, 0.7)]
+    df = spark.createDataFrame(rows, "k bigint, hour bigint, id bigint, v double").select(
+        "k", F.timestamp_seconds(F.col("hour") * 3600).alias("ts"), "id", "v")
+    out = series.sequence_within(df, ["k"], "ts", ["id"], running_max="v", neighbours=["id", "v"], whole_key_rows=whole_key_rows)
+    columns = ["seq", "best_so_far", "before_id", "before_v", "after_id", "after_v"]
+    assert {r["id"]: tuple(r[c] for c in columns) for r in out.collect()} == {
+        5: (1, 0.1, None, None, 1, 0.5), 1: (2, 0.5, 5, 0.1, 2, 0.4), 2: (3, 0.5, 1, 0.5, 3, None),
+        3: (4, 0.5, 2, 0.4, 9, 0.9), 9: (5, 0.9, 3, None, 4, None), 4: (6, 0.9, 9, 0.9, None, None),
+        6: (1, 0.3, None, None, 7, 0.2), 7: (2, 0.3, 6, 0.3, None, None), 8: (1, 0.7, None, None, None, None)}
+
+
+def test_sequence_within_moves_rows_of_small_keys_once(spark):
+    df = spark.range(100).selectExpr("id % 5 as k", "id", "timestamp_seconds(id * 9999) as ts")
+    plan = series.sequence_within(df, ["k"], "ts", ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+
+
 def test_scale_multiplies_each_value_and_array_element(spark):
     out = scaling.scale(scores_df(spark, [0.71, 0.83, 0.93, NAN]), "score", 100, out="x").orderBy("pos")
     assert col_values(out, "x")[:3] == pytest.approx([71.0, 83.0, 93.0])
