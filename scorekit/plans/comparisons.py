accuracy_regressions: take the run before from the window, not a self-join

Symptom: Finding runs less accurate than the one before shuffled 360 MB for 0.06 GB of input; 209 MB since runs of small keys are numbered in one window.
Evidence: The numbered runs were written to the checkpoint folder and shuffled twice more, to join each run with the position before it.
Fix: The window that numbers the runs also returns the id and counts of the run before. Runs without a model, which never had a run before them, are left out first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 728 -> 490 s, shuffle 3.61 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 268 -> 201 MB; at 6 GB of input CPU 2950 -> 1723 s, shuffle 21.24 -> 7.62 GB, spill 0.00 -> 0.00 GB, read 2.40 -> 2.40 GB, longest task 19 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 707 -> 487 s, shuffle 3.38 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 268 -> 201 MB.

@@ -60,19 +60,16 @@ def accuracy_regressions(spark: SparkSession, data_dir: str, z: float = 1.96) ->
     """Current runs whose share of correct examples is significantly below that of the same
     model's run before on the same task, by a two-proportion z test."""
     k, n = F.col("n_correct"), F.col("n_examples")
-    counted = current_runs(read_table(spark, data_dir, "eval_runs")).where((n > 0) & k.between(0, n)).select(
+    countable = (n > 0) & k.between(0, n) & F.col("model_id").isNotNull()
+    counted = current_runs(read_table(spark, data_dir, "eval_runs")).where(countable).select(
         "run_id", "model_id", text_key(F.col("task")).alias("task_key"), "n_correct", "n_examples", "ts")
-    ordered = materialize(sequence_within(counted, ["model_id", "task_key"], "ts", ["run_id"]))
-    before = ordered.select(
-        F.col("model_id").alias("_model"), F.col("task_key").alias("_task"), (F.col("seq") + 1).alias("_seq"),
-        F.col("run_id").alias("previous_run_id"), F.col("n_correct").alias("_k0"), F.col("n_examples").alias("_n0"))
-    same = (F.col("model_id") == F.col("_model")) & F.col("task_key").eqNullSafe(F.col("_task")) & (F.col("seq") == F.col("_seq"))
-    k0, n0 = F.col("_k0"), F.col("_n0")
+    ordered = sequence_within(counted, ["model_id", "task_key"], "ts", ["run_id"], neighbours=["run_id", "n_correct", "n_examples"])
+    k0, n0 = F.col("before_n_correct"), F.col("before_n_examples")
     p = (k + k0) / (n + n0)
     error = F.sqrt(p * (1 - p) * (F.lit(1.0) / n + F.lit(1.0) / n0))
-    compared = ordered.join(before, same).select(
-        "run_id", "model_id", "task_key", "previous_run_id", (k / n).alias("share"), (k0 / n0).alias("previous_share"),
-        ((k0 / n0 - k / n) / F.nullif(error, F.lit(0.0))).alias("z"))
+    compared = ordered.where("seq > 1").select(
+        "run_id", "model_id", "task_key", F.col("before_run_id").alias("previous_run_id"), (k / n).alias("share"),
+        (k0 / n0).alias("previous_share"), ((k0 / n0 - k / n) / F.nullif(error, F.lit(0.0))).alias("z"))
     return compared.where(F.col("z") >= z)
 
 

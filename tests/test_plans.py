@@ -3,7 +3,7 @@ global statistic through an unpartitioned window."""
 
 from __future__ import annotations
 
-from scorekit.plans import evaluation, matrices
+from scorekit.plans import comparisons, evaluation, matrices
 
 
 def executed(df) -> str:
@@ -77,3 +77,7 @@ def test_small_sides_are_broadcast_only_within_their_bounds(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     for plan in (by_rows, by_bytes):
         assert "BroadcastHashJoin" not in plan
+
+
+def test_regressions_meet_the_run_before_without_a_join(spark, small_dir):
+    assert "Join" not in executed(comparisons.accuracy_regressions(spark, small_dir))
